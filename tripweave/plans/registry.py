@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripweave.plans import reports
+from tripweave.plans import demand, forhire, quality, reports, revenue
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "trips_by_hour": reports.trips_by_hour,
@@ -17,4 +17,39 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "zone_year_totals": reports.zone_year_totals,
     "monthly_fare_vs_overall": reports.monthly_fare_vs_overall,
     "trip_time_series": reports.trip_time_series,
+    "zone_hour_heatmap": demand.zone_hour_heatmap,
+    "top_pickup_zones": demand.top_pickup_zones,
+    "od_pair_counts": demand.od_pair_counts,
+    "busiest_hour_per_day": demand.busiest_hour_per_day,
+    "rolling_7day_trips": demand.rolling_7day_trips,
+    "service_market_share": demand.service_market_share,
+    "weekday_hour_avg_fare": demand.weekday_hour_avg_fare,
+    "avg_speed_by_hour": demand.avg_speed_by_hour,
+    "trip_duration_stats": demand.trip_duration_stats,
+    "trip_distance_histogram": demand.trip_distance_histogram,
+    "zone_service_competition": demand.zone_service_competition,
+    "airport_trip_share": demand.airport_trip_share,
+    "passenger_count_distribution": demand.passenger_count_distribution,
+    "borough_monthly_revenue": revenue.borough_monthly_revenue,
+    "payment_mix_monthly": revenue.payment_mix_monthly,
+    "tip_rate_by_zone": revenue.tip_rate_by_zone,
+    "monthly_revenue_growth": revenue.monthly_revenue_growth,
+    "surcharge_monthly": revenue.surcharge_monthly,
+    "fare_per_km_by_ratecode": revenue.fare_per_km_by_ratecode,
+    "vendor_monthly_trips": revenue.vendor_monthly_trips,
+    "revenue_rollup": revenue.revenue_rollup,
+    "green_trip_type_share": revenue.green_trip_type_share,
+    "longest_trips": revenue.longest_trips,
+    "hvfhs_licensee_monthly": forhire.hvfhs_licensee_monthly,
+    "hvfhs_wait_times": forhire.hvfhs_wait_times,
+    "hvfhs_shared_trips": forhire.hvfhs_shared_trips,
+    "hvfhs_driver_hourly_pay": forhire.hvfhs_driver_hourly_pay,
+    "fhv_base_activity": forhire.fhv_base_activity,
+    "fhv_affiliation_mismatch": forhire.fhv_affiliation_mismatch,
+    "fhv_zone_demand": forhire.fhv_zone_demand,
+    "data_quality_profile": quality.data_quality_profile,
+    "duplicate_trip_groups": quality.duplicate_trip_groups,
+    "out_of_span_trips": quality.out_of_span_trips,
+    "implausible_trips": quality.implausible_trips,
+    "rejected_trip_rows": quality.rejected_trip_rows,
 }
