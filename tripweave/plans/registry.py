@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripweave.plans import demand, forhire, quality, reports, revenue
+from tripweave.plans import demand, forhire, loads, messaging, quality, reports, revenue, streams
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "trips_by_hour": reports.trips_by_hour,
@@ -52,4 +52,26 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "out_of_span_trips": quality.out_of_span_trips,
     "implausible_trips": quality.implausible_trips,
     "rejected_trip_rows": quality.rejected_trip_rows,
+    "load_yellow_trips": loads.load_yellow_trips,
+    "load_green_trips": loads.load_green_trips,
+    "load_hvfhs_trips": loads.load_hvfhs_trips,
+    "unify_yellow_files": loads.unify_yellow_files,
+    "reload_yellow_month": loads.reload_yellow_month,
+    "build_reports": loads.build_reports,
+    "upsert_daily_zone_summary": loads.upsert_daily_zone_summary,
+    "stream_yellow_trips": streams.stream_yellow_trips,
+    "stream_green_trips": streams.stream_green_trips,
+    "stream_fhv_trips": streams.stream_fhv_trips,
+    "run_trip_streams": streams.run_trip_streams,
+    "land_raw_messages": streams.land_raw_messages,
+    "backfill_trip_stream": streams.backfill_trip_stream,
+    "publish_trips": streams.publish_trips,
+    "promote_staging": streams.promote_staging,
+    "reconcile_stream_batch": streams.reconcile_stream_batch,
+    "stream_bad_message_monitor": streams.stream_bad_message_monitor,
+    "stream_trips_per_window": streams.stream_trips_per_window,
+    "stream_zone_running_counts": streams.stream_zone_running_counts,
+    "quarantine_bad_messages": messaging.quarantine_bad_messages,
+    "duplicate_message_report": messaging.duplicate_message_report,
+    "message_lag_report": messaging.message_lag_report,
 }
