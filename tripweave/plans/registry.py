@@ -6,7 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripweave.plans import demand, forhire, loads, messaging, quality, reports, revenue, streams
+from tripweave.plans import (
+    demand, forhire, graphs, learning, loads, messaging, quality, reports, revenue, sketches, streams,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "trips_by_hour": reports.trips_by_hour,
@@ -74,4 +76,17 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "quarantine_bad_messages": messaging.quarantine_bad_messages,
     "duplicate_message_report": messaging.duplicate_message_report,
     "message_lag_report": messaging.message_lag_report,
+    "approx_distinct_od_pairs": sketches.approx_distinct_od_pairs,
+    "approx_fare_quantiles": sketches.approx_fare_quantiles,
+    "approx_wait_quantiles": sketches.approx_wait_quantiles,
+    "heavy_hitter_od_pairs": sketches.heavy_hitter_od_pairs,
+    "sample_trips_stratified": sketches.sample_trips_stratified,
+    "zone_flow_pagerank": graphs.zone_flow_pagerank,
+    "zone_connected_components": graphs.zone_connected_components,
+    "fare_regression": learning.fare_regression,
+    "tip_classifier": learning.tip_classifier,
+    "trip_duration_regression": learning.trip_duration_regression,
+    "zone_demand_clusters": learning.zone_demand_clusters,
+    "zone_demand_forecast": learning.zone_demand_forecast,
+    "fare_anomaly_scores": learning.fare_anomaly_scores,
 }
