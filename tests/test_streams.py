@@ -83,3 +83,26 @@ def test_summary_merge_is_order_and_repeat_invariant(spark, sf001, scratch):
         split.merge(inc, parts[inc])
     assert split.result().exceptAll(whole.result()).count() == 0
     assert whole.result().exceptAll(split.result()).count() == 0
+
+
+def test_replay_slices_cover_every_row_once(spark, sf0001):
+    from tripweave.operators import relational
+    from tripweave.plans.trips import raw_trips
+
+    raw = raw_trips(spark, sf0001, YELLOW)
+    order = loads.replay_order(YELLOW.raw_schema)
+    n = raw.count()
+    take = 700
+    pieces = [loads.replay_slice(spark, sf0001, skip, take) for skip in range(0, n, take)]
+    whole = pieces[0]
+    for p in pieces[1:]:
+        whole = whole.unionByName(p)
+    assert whole.count() == n and whole.exceptAll(raw).count() == 0
+    old = relational.TOP_K_SLICE_LIMIT
+    relational.TOP_K_SLICE_LIMIT = 0
+    try:
+        far = relational.slice_rows(raw.repartition(5), order, 900, 400)
+        near = raw.orderBy(*relational.sort_columns(order)).offset(900).limit(400)
+        assert far.exceptAll(near).count() == 0 and near.exceptAll(far).count() == 0
+    finally:
+        relational.TOP_K_SLICE_LIMIT = old

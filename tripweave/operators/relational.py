@@ -52,22 +52,68 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[str], k: int
     return ranked.filter(f"{C.q(rank)} <= {int(k)}")
 
 
+def sort_columns(order: Sequence[str]) -> list:
+    """Sort columns from terms like ``"fare DESC NULLS LAST"`` (direction and null placement optional)."""
+    out = []
+    for term in order:
+        words = term.split()
+        nulls = None
+        if len(words) >= 2 and words[-2].upper() == "NULLS":
+            nulls, words = words[-1].upper(), words[:-2]
+        desc = False
+        if words and words[-1].upper() in ("ASC", "DESC"):
+            desc, words = words[-1].upper() == "DESC", words[:-1]
+        c = F.expr(" ".join(words))
+        if desc:
+            c = c.desc_nulls_first() if nulls == "FIRST" else c.desc_nulls_last()
+        else:
+            c = c.asc_nulls_last() if nulls == "LAST" else c.asc_nulls_first()
+        out.append(c)
+    return out
+
+
 def take_rows(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
     """The first ``n`` rows in ``order`` (SQL order terms)."""
-    return df.orderBy(*[F.expr(o) for o in order]).limit(n)
+    return df.orderBy(*sort_columns(order)).limit(n)
 
 
 def skip_rows(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
     """All rows after the first ``n`` in ``order``."""
-    return df.orderBy(*[F.expr(o) for o in order]).offset(n)
+    return df.orderBy(*sort_columns(order)).offset(n)
+
+
+# Slices ending within this many rows are taken with a per-task top-k.
+TOP_K_SLICE_LIMIT = 100_000
 
 
 def slice_rows(df: DataFrame, order: Sequence[str], skip: int, take: int) -> DataFrame:
-    """Rows at positions ``skip + 1`` .. ``skip + take`` in ``order``.
+    """Rows at positions ``skip + 1`` .. ``skip + take`` in ``order`` (SQL order terms, a total order).
 
-    A global sort is range-partitioned by Spark, so the slice needs no single
-    partition holding all rows; ``offset`` then ``limit`` read only the slice.
+    Near the front, each task keeps only its first ``skip + take`` rows
+    before one merge. Further in, the rows are range-partitioned by the sort,
+    each partition's size is counted (one number per partition reaches the
+    driver), and each partition keeps only the rows whose global position
+    falls in the slice, so no task ever holds more than its own partition.
     """
     if skip < 0 or take < 0:
         raise ValueError("skip and take must be >= 0")
-    return df.orderBy(*[F.expr(o) for o in order]).offset(skip).limit(take)
+    terms = sort_columns(order)
+    if skip + take <= TOP_K_SLICE_LIMIT:
+        return df.orderBy(*terms).offset(skip).limit(take)
+    cols = df.columns
+    tagged = (df.orderBy(*terms)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id() - (F.spark_partition_id().cast("bigint") * (1 << 33)))
+              .persist())
+    sizes = sorted((r._part, r.n) for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
+    starts, running = {}, 0
+    for part, n in sizes:
+        starts[part] = running
+        running += n
+    lo, hi = skip, skip + take
+    wanted = [(p, max(0, lo - s), min(n, hi - s)) for (p, n), s in ((pn, starts[pn[0]]) for pn in sizes)
+              if s < hi and s + n > lo]
+    if not wanted:
+        return df.limit(0)
+    cond = " OR ".join(f"(_part = {p} AND _pos >= {a} AND _pos < {b})" for p, a, b in wanted)
+    return tagged.filter(cond).orderBy("_part", "_pos").select(*cols)

@@ -83,6 +83,24 @@ def unify_yellow_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_trips(spark, yellow_sources(data_dir), YELLOW.raw_schema)
 
 
+def replay_order(schema) -> list[str]:
+    """Pickup first, then every other column in table order; ascending, nulls last (NaN sorts after numbers)."""
+    first = [YELLOW.pickup]
+    rest = [f.name for f in schema.fields if f.name != YELLOW.pickup]
+    return [f"{C.q(c)} ASC NULLS LAST" for c in first + rest]
+
+
+def replay_slice(spark: SparkSession, data_dir: str, skip: int = 1000, take: int = 500) -> DataFrame:
+    """Raw yellow trips at positions skip+1 .. skip+take in the replay order, unchanged.
+
+    Slices for skip = 0, take, 2*take, ... together return every row once.
+    """
+    from tripweave.operators.relational import slice_rows
+
+    raw = raw_trips(spark, data_dir, YELLOW)
+    return slice_rows(raw, replay_order(YELLOW.raw_schema), skip, take)
+
+
 def month_predicate(pickup: str, year: int, month: int) -> str:
     """Rows whose calendar (year, month) is the given one, as a range the Parquet scan can skip on."""
     if year == 0 and month == 0:

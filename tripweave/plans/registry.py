@@ -58,6 +58,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "load_green_trips": loads.load_green_trips,
     "load_hvfhs_trips": loads.load_hvfhs_trips,
     "unify_yellow_files": loads.unify_yellow_files,
+    "replay_slice": loads.replay_slice,
     "reload_yellow_month": loads.reload_yellow_month,
     "build_reports": loads.build_reports,
     "upsert_daily_zone_summary": loads.upsert_daily_zone_summary,
