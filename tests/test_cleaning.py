@@ -110,3 +110,23 @@ def test_reports_over_edge_rows(spark):
     assert set(monthly) == {1, 2, 3}
     assert monthly[1][0] == pytest.approx(4.0) and monthly[2][0] == pytest.approx(2.5) and monthly[3][0] == 0.0
     assert all(math.isclose(v[1], 14.5 / 5) for v in monthly.values())
+
+
+def test_standalone_fill_cast_and_fare_filter(spark):
+    from tripweave.operators.cleaning import cast_codes, drop_negative_fares, fill_all, fill_numeric
+
+    df = spark.createDataFrame([(None, float("nan"), None, 1.9), (2, -1.0, "x", None)], "a int, fare double, s string, code double")
+    assert [tuple(r) for r in fill_numeric(df).collect()] == [(0, 0.0, None, 1.9), (2, -1.0, "x", 0.0)]
+    assert fill_all(df).first().s == "0"
+    assert [r.code for r in cast_codes(df, ["code"]).collect()] == [1, 0]
+    assert drop_negative_fares(df, "fare").count() == 1
+
+
+def test_fact_table_declaration(spark, scratch):
+    from tripweave.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, scratch)
+    wh.create_fact_table(YELLOW, "yellow")
+    assert wh.facts("yellow", YELLOW.clean_schema).count() == 0
+    with pytest.raises(Exception):
+        wh.create_fact_table(YELLOW, "yellow")

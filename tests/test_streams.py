@@ -106,3 +106,64 @@ def test_replay_slices_cover_every_row_once(spark, sf0001):
         assert far.exceptAll(near).count() == 0 and near.exceptAll(far).count() == 0
     finally:
         relational.TOP_K_SLICE_LIMIT = old
+
+
+def test_stream_monitors_equal_batch_aggregates(spark, sf001):
+    from tripweave.streaming import monitors
+
+    batch = streams.captured_batch(spark, sf001)
+    for name, build in (("stream_trips_per_window", monitors.trips_per_window),
+                        ("stream_zone_running_counts", monitors.zone_running_counts),
+                        ("stream_bad_message_monitor", monitors.bad_message_counts)):
+        streamed = getattr(streams, name)(spark, sf001)
+        direct = build(batch)
+        cols = [c for c in streamed.columns if c in direct.columns]
+        direct = direct.selectExpr(*[f"CAST({c} AS {dict(streamed.dtypes)[c]}) AS {c}" for c in cols])
+        assert streamed.select(*cols).exceptAll(direct).count() == 0
+        assert direct.exceptAll(streamed.select(*cols)).count() == 0
+
+
+def test_message_lag_matches_python(spark, sf001):
+    import datetime as dt
+    import json
+    import os
+    from zoneinfo import ZoneInfo
+
+    import pyarrow.parquet as pq
+
+    from tripweave.plans.messaging import message_lag_report
+
+    fields = {"yellow_taxi_topic": "tpep_dropoff_datetime", "green_taxi_topic": "lpep_dropoff_datetime",
+              "forhire_vehicle_topic": "dropOff_datetime"}
+    ny = ZoneInfo("America/New_York")
+    seen, stats = set(), {}
+    for m in pq.read_table(os.path.join(sf001, "trip_messages.parquet")).to_pylist():
+        key = (m["topic"], m["partition"], m["offset"])
+        if key in seen:
+            continue
+        seen.add(key)
+        arrival = m["timestamp"]
+        day = arrival.astimezone(dt.timezone.utc).date()
+        lag = None
+        try:
+            text = json.loads(m["value"].decode("utf-8")).get(fields[m["topic"]])
+            local = dt.datetime.fromisoformat(text.replace("T", " ")) if isinstance(text, str) and text != "NaT" else None
+        except (UnicodeDecodeError, ValueError, AttributeError):
+            local = None
+        if local is not None:
+            instant = local.replace(tzinfo=ny, fold=0)
+            instant = instant.astimezone(dt.timezone.utc)
+            if local.replace(tzinfo=ny).astimezone(dt.timezone.utc).astimezone(ny).replace(tzinfo=None) != local:
+                instant = (local + dt.timedelta(hours=1)).replace(tzinfo=ny).astimezone(dt.timezone.utc)
+            lag = (arrival - instant).total_seconds()
+        s = stats.setdefault((m["topic"], day), [0, []])
+        s[0] += 1
+        if lag is not None:
+            s[1].append(lag)
+    got = {(r.topic, r.arrival_date): r for r in message_lag_report(spark, sf001).collect()}
+    assert set(got) == set(stats)
+    for k, (n, lags) in stats.items():
+        r = got[k]
+        assert r.messages == n and r.with_dropoff == len(lags) and r.late == sum(1 for x in lags if x > 3600)
+        if lags:
+            assert abs(r.max_lag_seconds - max(lags)) < 1e-6 and abs(r.mean_lag_seconds - sum(lags) / len(lags)) < 1e-6

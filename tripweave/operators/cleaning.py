@@ -95,3 +95,35 @@ def drop_columns(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns in order, cast to its types."""
     return df.selectExpr(*[C.alias(f"CAST({C.q(f.name)} AS {f.dataType.simpleString()})", f.name) for f in schema.fields])
+
+
+def fill_numeric(df: DataFrame) -> DataFrame:
+    """Null and NaN become 0 in every numeric column; text and times are left alone."""
+    exprs = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType, T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+            exprs.append(C.alias(f"CAST({_filled(C.q(f.name), f.dataType)} AS {f.dataType.simpleString()})", f.name))
+        else:
+            exprs.append(C.q(f.name))
+    return df.selectExpr(*exprs)
+
+
+def fill_all(df: DataFrame) -> DataFrame:
+    """As ``fill_numeric``, and missing text becomes '0'."""
+    filled = fill_numeric(df)
+    return filled.selectExpr(*[
+        C.alias(f"coalesce({C.q(f.name)}, '0')", f.name) if isinstance(f.dataType, T.StringType) else C.q(f.name)
+        for f in filled.schema.fields])
+
+
+def cast_codes(df: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFrame:
+    """Truncate code columns to int (missing or out-of-range values become 0)."""
+    wanted = set(columns)
+    require_columns(df.columns, list(columns))
+    return df.selectExpr(*[
+        C.alias(f"coalesce({C.truncate_to_int(C.q(c))}, 0)", c) if c in wanted else C.q(c) for c in df.columns])
+
+
+def drop_negative_fares(df: DataFrame, fare: str) -> DataFrame:
+    """Keep rows whose fare, with null or NaN read as 0, is >= 0."""
+    return df.filter(C.fare_kept(C.q(fare)))
