@@ -135,7 +135,7 @@ def implausible_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count_if(d <= 0)").alias("non_positive_duration"),
         F.expr("count_if(d > 86400)").alias("over_24_hours"),
         F.expr("count_if(km > 500)").alias("over_500_km"),
-        F.expr("count_if(d > 0 AND km / (d / 3600D) > 150)").alias("over_150_kmh"),
+        F.expr("count_if(CASE WHEN d > 0 THEN km / (d / 3600D) END > 150)").alias("over_150_kmh"),
     )
     out = wide.selectExpr(
         "flag", "year",
