@@ -210,3 +210,38 @@ def passenger_count_distribution(spark: SparkSession, data_dir: str) -> DataFram
     )
     counts = rows.groupBy("flag", "year", "passengers").agg(F.count(F.lit(1)).alias("trips"))
     return typed(with_share(counts, "trips", ["flag", "year"]), "flag string, year int, passengers int, trips bigint, share double")
+
+
+def daily_service_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard figures per service and pickup date: trips, fare revenue, mean fare and mean kilometres.
+
+    Trips are the rows the loads keep with a pickup time; fares and distances
+    with null or NaN read as 0, distances converted and rounded as loaded.
+    """
+    trips = report_trips(spark, data_dir, ALL_TRIPS, ["pickup", "fare", "distance"])
+    rows = trips.selectExpr("flag", "to_date(pickup) AS pickup_date", C.alias(C.zero_if_missing("fare"), "fare"),
+                            C.alias(C.miles_to_km(C.zero_if_missing("distance")), "km"))
+    out = rows.groupBy("flag", "pickup_date").agg(
+        F.count(F.lit(1)).alias("trips"), F.expr("sum(CAST(fare AS DECIMAL(18,2)))").alias("fare_sum"),
+        F.expr("sum(CAST(km AS DECIMAL(18,2)))").alias("km_sum"),
+    ).selectExpr("flag", "pickup_date", "trips", "CAST(fare_sum AS DOUBLE) AS fare_sum",
+                 "CAST(fare_sum AS DOUBLE) / trips AS mean_fare", "CAST(km_sum AS DOUBLE) / trips AS mean_km")
+    return typed(out, "flag string, pickup_date date, trips bigint, fare_sum double, mean_fare double, mean_km double")
+
+
+def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone and day, pickups, dropoffs and net inflow of vehicles across all services.
+
+    Pickups count on the pickup date in the pickup zone, dropoffs on the
+    dropoff date in the dropoff zone; net_inflow = dropoffs - pickups shows
+    where vehicles pile up and where they must be sent.
+    """
+    trips = trip_rows(spark, data_dir, ALL_TRIPS, ["pickup", "dropoff", "PULocationID", "DOLocationID"], fare_checked=True)
+    ups = trips.filter("pickup IS NOT NULL AND PULocationID IS NOT NULL").selectExpr(
+        "PULocationID AS location_id", "to_date(pickup) AS day", "1L AS pickups", "0L AS dropoffs")
+    downs = trips.filter("dropoff IS NOT NULL AND DOLocationID IS NOT NULL").selectExpr(
+        "DOLocationID AS location_id", "to_date(dropoff) AS day", "0L AS pickups", "1L AS dropoffs")
+    out = ups.unionByName(downs).groupBy("location_id", "day").agg(
+        F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs")
+    ).selectExpr("*", "dropoffs - pickups AS net_inflow")
+    return typed(out, "location_id int, day date, pickups bigint, dropoffs bigint, net_inflow bigint")

@@ -32,6 +32,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "zone_service_competition": demand.zone_service_competition,
     "airport_trip_share": demand.airport_trip_share,
     "passenger_count_distribution": demand.passenger_count_distribution,
+    "daily_service_kpis": demand.daily_service_kpis,
+    "zone_net_flow": demand.zone_net_flow,
     "borough_monthly_revenue": revenue.borough_monthly_revenue,
     "payment_mix_monthly": revenue.payment_mix_monthly,
     "tip_rate_by_zone": revenue.tip_rate_by_zone,
