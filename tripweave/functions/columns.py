@@ -122,18 +122,34 @@ def calendar(ts: str, missing_day_name: str | None = "0") -> dict[str, str]:
     }
 
 
-def exact_sum(x: str) -> str:
-    """Sum of cent-valued doubles, exact in any order, as a double.
+def cents(x: str) -> str:
+    """A cent-valued amount as a whole number of cents."""
+    return f"CAST(rint({x} * 100D) AS BIGINT)"
+
 
-    Each value is cast to ``decimal(18,2)`` first, so the total does not depend
-    on partitioning or on the order rows arrive in.
+def cents_sum(x: str) -> str:
+    """Exact sum of cent-valued doubles, in cents (a bigint).
+
+    Integer addition is exact and order-free, so the total does not depend on
+    partitioning or on the order rows arrive in, and it stays in fast 64-bit
+    arithmetic (decimal sums would fall back to arbitrary-precision numbers).
     """
-    return f"CAST(sum(CAST({x} AS DECIMAL(18,2))) AS DOUBLE)"
+    return f"sum({cents(x)})"
+
+
+def from_cents(x: str) -> str:
+    """Cents back to a double: the double nearest the exact amount."""
+    return f"(CAST({x} AS DOUBLE) / 100D)"
+
+
+def exact_sum(x: str) -> str:
+    """Sum of cent-valued doubles, exact in any order, as a double."""
+    return from_cents(cents_sum(x))
 
 
 def rounded_sum(x: str) -> str:
     """Exact sum rounded half to even to a whole number, as a double."""
-    return f"CAST(bround(sum(CAST({x} AS DECIMAL(18,2))), 0) AS DOUBLE)"
+    return f"CAST(bround(CAST({cents_sum(x)} AS DECIMAL(38,0)) / 100, 0) AS DOUBLE)"
 
 
 def seconds_between(start: str, end: str) -> str:

@@ -110,9 +110,9 @@ def weekday_hour_avg_fare(spark: SparkSession, data_dir: str) -> DataFrame:
         C.alias(C.zero_if_missing("fare"), "fare"),
     )
     out = cells.groupBy("flag", "day_name", "hour").agg(
-        F.count(F.lit(1)).alias("trips"), F.expr("sum(CAST(fare AS DECIMAL(18,2)))").alias("fare_sum")
+        F.count(F.lit(1)).alias("trips"), F.expr(C.cents_sum("fare")).alias("fare_cents")
     )
-    out = out.selectExpr("flag", "day_name", "hour", "trips", "CAST(fare_sum AS DOUBLE) / trips AS avg_fare")
+    out = out.selectExpr("flag", "day_name", "hour", "trips", f"{C.from_cents('fare_cents')} / trips AS avg_fare")
     return typed(out, "flag string, day_name string, hour int, trips bigint, avg_fare double")
 
 
@@ -222,10 +222,10 @@ def daily_service_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = trips.selectExpr("flag", "to_date(pickup) AS pickup_date", C.alias(C.zero_if_missing("fare"), "fare"),
                             C.alias(C.miles_to_km(C.zero_if_missing("distance")), "km"))
     out = rows.groupBy("flag", "pickup_date").agg(
-        F.count(F.lit(1)).alias("trips"), F.expr("sum(CAST(fare AS DECIMAL(18,2)))").alias("fare_sum"),
-        F.expr("sum(CAST(km AS DECIMAL(18,2)))").alias("km_sum"),
-    ).selectExpr("flag", "pickup_date", "trips", "CAST(fare_sum AS DOUBLE) AS fare_sum",
-                 "CAST(fare_sum AS DOUBLE) / trips AS mean_fare", "CAST(km_sum AS DOUBLE) / trips AS mean_km")
+        F.count(F.lit(1)).alias("trips"), F.expr(C.cents_sum("fare")).alias("fare_cents"),
+        F.expr(C.cents_sum("km")).alias("km_cents"),
+    ).selectExpr("flag", "pickup_date", "trips", f"{C.from_cents('fare_cents')} AS fare_sum",
+                 f"{C.from_cents('fare_cents')} / trips AS mean_fare", f"{C.from_cents('km_cents')} / trips AS mean_km")
     return typed(out, "flag string, pickup_date date, trips bigint, fare_sum double, mean_fare double, mean_km double")
 
 

@@ -168,7 +168,7 @@ def summarize_increment(trips: DataFrame) -> DataFrame:
     kept = trips.filter(f"{C.fare_kept('fare')} AND pickup IS NOT NULL")
     return kept.selectExpr("flag", "to_date(pickup) AS pickup_date", "PULocationID", C.alias(C.zero_if_missing("fare"), "fare")) \
         .groupBy(*SUMMARY_KEYS).agg(
-            F.count(F.lit(1)).alias("trips"), F.expr("sum(CAST(fare AS DECIMAL(18,2)))").alias("fare_sum"))
+            F.count(F.lit(1)).alias("trips"), F.expr(C.cents_sum("fare")).alias("fare_cents"))
 
 
 class DailyZoneSummary:
@@ -209,7 +209,7 @@ class DailyZoneSummary:
         v = self.version()
         if v == 0:
             return self.spark.createDataFrame(
-                [], "flag string, pickup_date date, PULocationID int, trips bigint, fare_sum decimal(28,2)")
+                [], "flag string, pickup_date date, PULocationID int, trips bigint, fare_cents bigint")
         return self.spark.read.parquet(f"{self.root}/summary/version={v}")
 
     def merge(self, increment_id: str, trips: DataFrame) -> bool:
@@ -221,7 +221,7 @@ class DailyZoneSummary:
         merged = self.current().alias("s").join(inc.alias("i"), list(SUMMARY_KEYS), "full_outer").selectExpr(
             *SUMMARY_KEYS,
             "coalesce(s.trips, 0L) + coalesce(i.trips, 0L) AS trips",
-            "CAST(coalesce(s.fare_sum, 0) + coalesce(i.fare_sum, 0) AS DECIMAL(28,2)) AS fare_sum",
+            "coalesce(s.fare_cents, 0L) + coalesce(i.fare_cents, 0L) AS fare_cents",
         )
         merged.write.mode("overwrite").parquet(f"{self.root}/summary/version={v + 1}")
         self.spark.createDataFrame([(increment_id, v + 1)], "increment_id string, version int") \
@@ -229,7 +229,8 @@ class DailyZoneSummary:
         return True
 
     def result(self) -> DataFrame:
-        return typed(self.current(), "flag string, pickup_date date, PULocationID int, trips bigint, fare_sum double")
+        out = self.current().selectExpr(*SUMMARY_KEYS, "trips", f"{C.from_cents('fare_cents')} AS fare_sum")
+        return typed(out, "flag string, pickup_date date, PULocationID int, trips bigint, fare_sum double")
 
 
 def upsert_daily_zone_summary(spark: SparkSession, data_dir: str, increments: Mapping[str, DataFrame] | None = None) -> DataFrame:

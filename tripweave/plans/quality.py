@@ -169,7 +169,7 @@ def rejected_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     out = trips.groupBy("flag", "year", "month").agg(
         F.expr("count_if(fare < 0)").alias("rejected"),
-        F.expr("CAST(sum(CASE WHEN fare < 0 THEN CAST(fare AS DECIMAL(18,2)) END) AS DOUBLE)").alias("fare_sum"),
+        F.expr(C.from_cents(f"sum(CASE WHEN fare < 0 THEN {C.cents('fare')} END)")).alias("fare_sum"),
         F.expr("count_if(fare >= 0)").alias("kept"),
     ).filter("rejected > 0")
     return typed(out, "flag string, year int, month int, rejected bigint, fare_sum double, kept bigint")

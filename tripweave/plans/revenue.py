@@ -1,6 +1,6 @@
 """Revenue analytics: fares, tips, surcharges and payment methods.
 
-Money sums are exact (each cent-valued fare summed as a decimal) so results do
+Money sums are exact (cent-valued amounts summed as whole cents) so results do
 not depend on partitioning; "null or NaN as 0" applies where a query sums a
 column that may be missing.
 """
@@ -76,7 +76,7 @@ def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = report_trips(spark, data_dir, TAXI, ["pickup", "total_amount"])
     monthly = trips.selectExpr(
         "flag", "year(pickup) AS year", "month(pickup) AS month", C.alias(C.zero_if_missing("total_amount"), "total")
-    ).groupBy("flag", "year", "month").agg(F.expr("sum(CAST(total AS DECIMAL(18,2)))").alias("revenue"))
+    ).groupBy("flag", "year", "month").agg(F.expr(C.cents_sum("total")).alias("revenue"))
     indexed = monthly.selectExpr("*", "year * 12 + month AS m_index")
     lagged = indexed.selectExpr(
         "flag", "year", "month", "revenue",
@@ -84,8 +84,8 @@ def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         "m_index - lag(m_index) OVER (PARTITION BY flag ORDER BY m_index) AS gap",
     )
     out = lagged.selectExpr(
-        "flag", "year", "month", "CAST(revenue AS DOUBLE) AS revenue",
-        "CASE WHEN gap = 1 THEN CAST(lag_revenue AS DOUBLE) END AS prev_revenue",
+        "flag", "year", "month", f"{C.from_cents('revenue')} AS revenue",
+        f"CASE WHEN gap = 1 THEN {C.from_cents('lag_revenue')} END AS prev_revenue",
     ).selectExpr("*", "CASE WHEN prev_revenue <> 0 THEN (revenue - prev_revenue) / prev_revenue END AS growth")
     return typed(out, "flag string, year int, month int, revenue double, prev_revenue double, growth double")
 

@@ -60,7 +60,7 @@ def trips_per_window(messages: DataFrame, minutes: int = 15) -> DataFrame:
         "flag", C.alias(C.floor_minutes("pickup", minutes), "window_start"), "fare_amount"
     )
     return rows.groupBy("flag", "window_start").agg(
-        F.count(F.lit(1)).alias("trips"), F.expr("sum(CAST(fare_amount AS DECIMAL(18,2)))").alias("fare_sum")
+        F.count(F.lit(1)).alias("trips"), F.expr(C.exact_sum("fare_amount")).alias("fare_sum")
     )
 
 
