@@ -19,3 +19,17 @@ def test_matches_reference_sql_sf001(spark, sf001, name):
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql_odd(spark, odd, name):
     assert_matches_sql(QUERIES[name](spark, odd), odd, reference_sql.load(name))
+
+
+ZONE_SENSITIVE = ["trip_time_series", "busiest_hour_per_day", "trip_duration_stats", "weekday_hour_avg_fare",
+                  "load_yellow_trips", "rolling_7day_trips"]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, name):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_matches_sql(QUERIES[name](spark, sf001), sf001, reference_sql.load(name))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

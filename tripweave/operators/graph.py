@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tripweave.session import shared_root
 
-def _cut(df: DataFrame, i: int) -> DataFrame:
+
+def _cut(df: DataFrame) -> DataFrame:
     """Write one step's state (one row per zone) to the checkpoint folder, cutting the lineage."""
     return df.checkpoint(eager=True)
 
@@ -43,14 +44,14 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol:
     ranks = nodes.selectExpr("node", "has_out", f"1.0D / {n} AS rank")
     dangling = ranks.filter("NOT has_out").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d")).first().d
     base = (1.0 - damping) / n
-    for i in range(1, max_iter + 1):
+    for _ in range(max_iter):
         flow = probs.join(ranks.selectExpr("node AS src", "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         spread = base + damping * dangling / n
         new = (ranks.selectExpr("node", "has_out", "rank AS old")
                .join(flow.withColumnRenamed("dst", "node"), "node", "left")
                .selectExpr("node", "has_out", "old", f"{spread!r}D + {damping!r}D * coalesce(inflow, 0D) AS rank"))
-        new = _cut(new, i)
+        new = _cut(new)
         # One small action per step: the largest change and the rank held by nodes without out-edges.
         stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
                         F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling")).first()
@@ -71,13 +72,13 @@ def connected_components(spark: SparkSession, links: DataFrame, nodes: DataFrame
     shared_root(spark)
     both = links.selectExpr("a AS u", "b AS v").union(links.selectExpr("b AS u", "a AS v")).distinct().checkpoint(eager=True)
     labels = nodes.selectExpr("node", "node AS label").checkpoint(eager=True)
-    for i in range(1, max_iter + 1):
+    for _ in range(max_iter):
         via = both.join(labels.selectExpr("node AS v", "label AS nl"), "v").groupBy("u").agg(F.min("nl").alias("nl"))
         stepped = (labels.join(via.withColumnRenamed("u", "node"), "node", "left")
                    .selectExpr("node", "label AS old", "least(label, coalesce(nl, label)) AS label"))
         jumped = (stepped.join(stepped.selectExpr("node AS label", "label AS ll"), "label", "left")
                   .selectExpr("node", "old", "least(label, coalesce(ll, label)) AS label"))
-        jumped = _cut(jumped, i)
+        jumped = _cut(jumped)
         changed = jumped.filter("label <> old").limit(1).count()
         labels = jumped.select("node", "label")
         if changed == 0:
