@@ -14,6 +14,7 @@ from tripweave.services import GREEN, YELLOW
 T = dt.datetime
 NAN = float("nan")
 
+# Made-up trips for the test.
 # (name, pickup, VendorID, passenger_count, trip_distance, RatecodeID, payment_type, store_and_fwd_flag, fare_amount)
 EDGE_ROWS = [
     ("plain", T(2021, 1, 1, 0, 30, 10), 1, 1.0, 2.1, 1.0, 1, "N", 8.0),

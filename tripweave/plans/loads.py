@@ -8,6 +8,7 @@ partitioned by pickup year and month, and reports how many rows it wrote.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -174,14 +175,15 @@ def summarize_increment(trips: DataFrame) -> DataFrame:
 class DailyZoneSummary:
     """A daily per-zone trip summary kept current by merging increments exactly once.
 
-    State lives under ``root``: ``summary/version=N`` holds the summary after
-    N merges, and ``applied`` lists each applied increment id with its
-    version. A merge combines the newest summary with the increment's
-    aggregate (a full outer join on the summary key, adding counts) and writes
-    version N+1, then records the increment. An id already recorded is
-    ignored, so repeating an increment never counts it twice. A merge that
-    stops before recording leaves an unreferenced version that the next merge
-    overwrites.
+    State lives under ``root``: each merge writes the whole new summary to a
+    folder of its own under ``summary/``, and ``applied`` lists each applied
+    increment id with its version number and that folder. A merge combines
+    the newest summary with the increment's aggregate (a full outer join on
+    the summary key, adding counts) and records the increment only after the
+    new summary is written. An id already recorded is ignored, so repeating
+    an increment never counts it twice; a merge that stops before recording
+    leaves a folder nothing refers to, and nothing is ever overwritten.
+    The summary is bounded by dates x zones x services, not by trips.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -206,11 +208,12 @@ class DailyZoneSummary:
         return set() if applied is None else {r.increment_id for r in applied.select("increment_id").distinct().collect()}
 
     def current(self) -> DataFrame:
-        v = self.version()
-        if v == 0:
+        applied = self._applied()
+        if applied is None:
             return self.spark.createDataFrame(
                 [], "flag string, pickup_date date, PULocationID int, trips bigint, fare_cents bigint")
-        return self.spark.read.parquet(f"{self.root}/summary/version={v}")
+        latest = applied.orderBy(F.col("version").desc()).select("path").first().path
+        return self.spark.read.parquet(latest)
 
     def merge(self, increment_id: str, trips: DataFrame) -> bool:
         """Merge one increment; returns False when it was already applied."""
@@ -223,8 +226,9 @@ class DailyZoneSummary:
             "coalesce(s.trips, 0L) + coalesce(i.trips, 0L) AS trips",
             "coalesce(s.fare_cents, 0L) + coalesce(i.fare_cents, 0L) AS fare_cents",
         )
-        merged.write.mode("overwrite").parquet(f"{self.root}/summary/version={v + 1}")
-        self.spark.createDataFrame([(increment_id, v + 1)], "increment_id string, version int") \
+        path = f"{self.root}/summary/{v + 1:08d}-{uuid.uuid4().hex}"
+        merged.write.mode("errorifexists").parquet(path)
+        self.spark.createDataFrame([(increment_id, v + 1, path)], "increment_id string, version int, path string") \
             .write.mode("append").parquet(f"{self.root}/applied")
         return True
 
