@@ -28,7 +28,7 @@ def load_service(spark: SparkSession, service: Service, source: str | Sequence[s
     """Load raw trips of ``service`` from a folder (or files) into its fact table."""
     if isinstance(source, str):
         source = parquet_files(spark, source)
-    raw = scan_trips(spark, list(source), service.raw_schema)
+    raw = scan_trips(spark, list(source), service.raw_schema, required=service.dropped)
     cleaned = clean_trips(raw, service, **LOAD_OPTIONS[service.flag])
     return warehouse.append_facts(cleaned, FACT_TABLES[service.flag])
 
