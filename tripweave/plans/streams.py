@@ -20,7 +20,7 @@ from tripweave.sources.messages import MESSAGE_ID, read_topic_batch, read_topic_
 from tripweave.sources.warehouse import FACT_TABLES, Warehouse
 from tripweave.streaming import monitors
 from tripweave.streaming.jobs import (
-    StreamTarget, land_raw, read_staged, run_to_completion, staged_trips, stream_fhv, stream_service,
+    StreamTarget, land_raw, read_staged, run_to_completion, staged_trips, stream_fhv, stream_service, unique_name,
 )
 
 CAPTURED = f"{MESSAGES_TABLE}.parquet"
@@ -177,13 +177,15 @@ def promote(spark: SparkSession, staging: dict[str, str], warehouse: Warehouse,
     a batch found in the log is skipped, so a replayed batch is not appended
     twice. Returns this run's promoted rows per service, year and month.
     """
-    log = join(warehouse.root, "_promotions")
+    # One log folder per service: two streams appending to one folder at once would clash in the committer.
+    logs = {flag: join(warehouse.root, f"_promotions_{flag}") for flag in staging}
     queries = []
     for flag, path in staging.items():
         svc = BY_FLAG[flag]
         table = FACT_TABLES[flag]
+        log = logs[flag]
 
-        def sink(batch: DataFrame, batch_id: int, flag=flag, svc=svc, table=table) -> None:
+        def sink(batch: DataFrame, batch_id: int, flag=flag, svc=svc, table=table, log=log) -> None:
             try:
                 done = spark.read.parquet(log).filter(f"flag = '{flag}' AND batch_id = {batch_id}").limit(1).count() > 0
             except Exception:
@@ -200,14 +202,21 @@ def promote(spark: SparkSession, staging: dict[str, str], warehouse: Warehouse,
                 batch.unpersist()
 
         stream = spark.readStream.schema(svc.clean_schema).parquet(path)
-        queries.append(stream.writeStream.foreachBatch(sink).queryName(f"promote_{svc.name}")
+        queries.append(stream.writeStream.foreachBatch(sink).queryName(unique_name(f"promote_{svc.name}"))
                        .option("checkpointLocation", join(checkpoints, f"promote_{svc.name}"))
                        .trigger(availableNow=True).start())
     run_to_completion(queries)
-    try:
-        this_run = spark.read.parquet(log).filter(f"run_id = '{run_id}'")
-    except Exception:
+    parts = []
+    for log in logs.values():
+        try:
+            parts.append(spark.read.parquet(log).filter(f"run_id = '{run_id}'"))
+        except Exception:
+            continue
+    if not parts:
         return spark.createDataFrame([], "flag string, year int, month int, promoted bigint")
+    this_run = parts[0]
+    for p in parts[1:]:
+        this_run = this_run.unionByName(p)
     out = this_run.groupBy("flag", "year", "month").agg(F.sum("promoted").alias("promoted"))
     return typed(out, "flag string, year int, month int, promoted bigint")
 

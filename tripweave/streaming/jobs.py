@@ -14,6 +14,7 @@ time trigger until stopped.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -49,13 +50,18 @@ def parsed_fhv(messages: DataFrame) -> DataFrame:
     return parse_trips(distinct_messages(mine), FHV)
 
 
+def unique_name(label: str) -> str:
+    """A query name no other active query in the session can hold (names must be unique while active)."""
+    return f"{label}_{uuid.uuid4().hex[:8]}"
+
+
 def start_append(df: DataFrame, target: StreamTarget, name: str | None = None,
                  trigger: dict | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table, exactly once through the checkpoint."""
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("path", target.path).option("checkpointLocation", target.checkpoint))
     if name:
-        writer = writer.queryName(name)
+        writer = writer.queryName(unique_name(name))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
@@ -101,6 +107,6 @@ def read_staged(spark: SparkSession, service: Service, path: str) -> DataFrame:
 
 
 __all__ = [
-    "StreamTarget", "staged_trips", "parsed_fhv", "start_append", "run_to_completion",
+    "StreamTarget", "unique_name", "staged_trips", "parsed_fhv", "start_append", "run_to_completion",
     "stream_service", "stream_fhv", "land_raw", "read_staged", "YELLOW", "GREEN", "FHV",
 ]

@@ -18,7 +18,7 @@ from tripweave.functions import columns as C
 from tripweave.functions.messages import is_malformed
 from tripweave.services import GREEN, YELLOW
 from tripweave.sources.messages import distinct_messages
-from tripweave.streaming.jobs import StreamTarget, staged_trips
+from tripweave.streaming.jobs import StreamTarget, staged_trips, unique_name
 
 
 def start_complete(df: DataFrame, target: StreamTarget, name: str, trigger: dict | None = None) -> StreamingQuery:
@@ -28,7 +28,7 @@ def start_complete(df: DataFrame, target: StreamTarget, name: str, trigger: dict
     def replace(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
 
-    return (df.writeStream.outputMode("complete").foreachBatch(replace).queryName(name)
+    return (df.writeStream.outputMode("complete").foreachBatch(replace).queryName(unique_name(name))
             .option("checkpointLocation", target.checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
