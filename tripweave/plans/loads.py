@@ -251,6 +251,3 @@ def upsert_daily_zone_summary(spark: SparkSession, data_dir: str, increments: Ma
         summary.merge(inc_id, trips)
     return summary.result()
 
-
-def raw_service(spark: SparkSession, data_dir: str, flag: str) -> DataFrame:
-    return raw_trips(spark, data_dir, BY_FLAG[flag])

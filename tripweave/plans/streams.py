@@ -63,17 +63,25 @@ def stream_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FHV.raw_schema).parquet(t.path)
 
 
-def run_trip_streams(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def run_trip_streams(spark: SparkSession, data_dir: str, root: str | None = None, trigger: dict | None = None,
+                     kafka_servers: str | None = None) -> DataFrame:
     """Run the yellow and green streams side by side in one session; report what each staged.
 
     Each stream has its own checkpoint under ``root``; running again on the
     same root resumes both and changes neither count. If either stream fails,
-    both stop and the failure is raised.
+    both stop and the failure is raised. By default the streams process what
+    is available and end; with ``trigger={'processingTime': '10 seconds'}``
+    (and ``kafka_servers`` for live topics) they run until stopped, and an
+    interrupt stops both cleanly.
     """
     root = root or run_folder(spark, "run_trip_streams")
-    messages = captured_stream(spark, data_dir, [YELLOW.topic, GREEN.topic])
+    topics = [YELLOW.topic, GREEN.topic]
+    if kafka_servers:
+        messages = read_topic_stream(spark, topics, kafka_servers=kafka_servers)
+    else:
+        messages = captured_stream(spark, data_dir, topics)
     targets = {s.flag: target(root, f"{s.name}_tab") for s in (YELLOW, GREEN)}
-    run_to_completion([stream_service(messages, s, targets[s.flag]) for s in (YELLOW, GREEN)])
+    run_to_completion([stream_service(messages, s, targets[s.flag], trigger) for s in (YELLOW, GREEN)])
     distinct = captured_batch(spark, data_dir, [YELLOW.topic, GREEN.topic]).select(*MESSAGE_ID).distinct()
     counts = distinct.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))
     rows = []

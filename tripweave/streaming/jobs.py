@@ -25,7 +25,7 @@ from tripweave.functions import columns as C
 from tripweave.functions.messages import parse_trips
 from tripweave.operators.cleaning import clean_trips
 from tripweave.plans.trips import STREAM_OPTIONS
-from tripweave.services import FHV, GREEN, YELLOW, Service
+from tripweave.services import FHV, Service
 from tripweave.sources.messages import MESSAGE_ID, distinct_messages
 
 
@@ -108,5 +108,5 @@ def read_staged(spark: SparkSession, service: Service, path: str) -> DataFrame:
 
 __all__ = [
     "StreamTarget", "unique_name", "staged_trips", "parsed_fhv", "start_append", "run_to_completion",
-    "stream_service", "stream_fhv", "land_raw", "read_staged", "YELLOW", "GREEN", "FHV",
+    "stream_service", "stream_fhv", "land_raw", "read_staged",
 ]
