@@ -86,3 +86,11 @@ def test_quarantine_matches_python_json(spark, sf001):
             bad.add(key)
     got = {(r.topic, r.partition, r.offset) for r in quarantine_bad_messages(spark, sf001).collect()}
     assert got == bad
+
+
+def test_payload_with_trailing_text_parses_to_nulls(spark):
+    # Made-up payloads for the test.
+    df = spark.createDataFrame([(1, b'{"fare_amount": 1.0} trailing'), (2, b'{"fare_amount": "7"}')], "id int, value binary")
+    rows = {r.id: r for r in parse_trips(df, YELLOW, keep=("id",)).collect()}
+    assert rows[1].fare_amount is None
+    assert rows[2].fare_amount == 7.0

@@ -1,11 +1,12 @@
 """Trip messages: one UTF-8 JSON object per trip, as the service topics carry them.
 
 Encoding writes every raw column under its own name with explicit nulls, NaN
-as null and wall-clock times as text. Parsing reads numbers as doubles (a
-value written ``1.0`` must not turn an int field null), times as text that is
-then cast (so ``'NaT'`` becomes null and a ``T`` separator or a fraction is
-accepted), and the bare token ``NaN`` as null. Keys are case-sensitive. All of
-it is built-in Spark SQL, evaluated once per message inside generated code.
+as null and wall-clock times as text. Parsing reads every field as its JSON
+text and casts afterwards: numbers through double (a value written ``1.0``
+must not turn an int field null), times so that ``'NaT'`` becomes null and a
+``T`` separator or a fraction is accepted, and the bare token ``NaN`` as
+null. Keys are case-sensitive. A payload that is not exactly one JSON object
+gives all-null fields. All of it is built-in Spark SQL, one parse per message.
 """
 
 from __future__ import annotations
@@ -20,14 +21,15 @@ CORRUPT = "_corrupt_record"
 
 
 def wire_schema(service: Service) -> T.StructType:
-    """How a service's raw row travels in JSON: numbers as double, times as text."""
-    fields = []
-    for f in service.raw_schema.fields:
-        if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType, T.StringType)):
-            fields.append(T.StructField(f.name, T.StringType(), True))
-        else:
-            fields.append(T.StructField(f.name, T.DoubleType(), True))
-    return T.StructType(fields)
+    """How a service's raw row is read from JSON: every field as its JSON text, plus a corrupt-record marker.
+
+    Reading values as text means no field can fail conversion inside the
+    JSON reader (``1.0`` for an int, ``NaN``, a quoted number); values are
+    cast afterwards, field by field, and the marker is set only when the
+    payload itself is not valid JSON.
+    """
+    fields = [T.StructField(f.name, T.StringType(), True) for f in service.raw_schema.fields]
+    return T.StructType(fields + [T.StructField(CORRUPT, T.StringType(), True)])
 
 
 def payload_text(value: str = "value") -> str:
@@ -35,6 +37,13 @@ def payload_text(value: str = "value") -> str:
     return f"CAST({value} AS STRING)"
 
 
+def looks_like_object(value: str = "value") -> str:
+    """Cheap checks every JSON object payload passes: non-empty UTF-8 text inside '{' ... '}'."""
+    text = payload_text(value)
+    return (f"({value} IS NOT NULL AND length({value}) > 0 AND is_valid_utf8({text}) "
+            f"AND ltrim({text}) LIKE '{{%' AND rtrim({text}) LIKE '%}}')")
+
+
 def is_malformed(value: str = "value") -> str:
     """True when the payload is not exactly one complete JSON object.
 
@@ -42,37 +51,40 @@ def is_malformed(value: str = "value") -> str:
     text and bytes that are not UTF-8 are malformed. The bare token NaN and
     unknown or miscased keys are fine.
     """
-    text = payload_text(value)
-    probe = f"from_json({text}, 'STRUCT<{CORRUPT}: STRING>')"
-    return (
-        f"({value} IS NULL OR length({value}) = 0 OR NOT is_valid_utf8({text}) "
-        f"OR NOT (ltrim({text}) LIKE '{{%' AND rtrim({text}) LIKE '%}}') "
-        f"OR {probe} IS NULL OR {probe}.{CORRUPT} IS NOT NULL)"
-    )
+    probe = f"from_json({payload_text(value)}, 'STRUCT<{CORRUPT}: STRING>')"
+    return f"(NOT {looks_like_object(value)} OR {probe} IS NULL OR {probe}.{CORRUPT} IS NOT NULL)"
 
 
-def _from_text(field: T.StructField, target: T.DataType, src: str) -> str:
+def _from_text(target: T.DataType, src: str) -> str:
+    """Cast one field's JSON text to its raw type; 'NaT', bare NaN and unparsable values become null."""
     if isinstance(target, (T.TimestampNTZType, T.TimestampType)):
         return f"try_cast({src} AS TIMESTAMP_NTZ)"
     if isinstance(target, T.StringType):
-        # A bare NaN in a text field arrives as the token's text, quotes included.
+        # A bare NaN in a text field arrives as the token's text, possibly with quotes.
         return f"CASE WHEN {src} IN ('NaN', '\"NaN\"') THEN NULL ELSE {src} END"
+    number = f"nanvl(try_cast({src} AS DOUBLE), CAST(NULL AS DOUBLE))"
     if isinstance(target, (T.DoubleType, T.FloatType)):
-        return f"CAST(nanvl({src}, CAST(NULL AS DOUBLE)) AS {target.simpleString()})"
-    return f"try_cast(nanvl({src}, CAST(NULL AS DOUBLE)) AS {target.simpleString()})"
+        return f"CAST({number} AS {target.simpleString()})"
+    return f"try_cast({number} AS {target.simpleString()})"
 
 
 def parse_trips(messages: DataFrame, service: Service, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed raw trips of ``service`` from JSON messages (batch or stream).
 
-    A message that is not valid JSON yields a row with every field null, the
-    way a permissive reader treats it; ``keep`` carries message columns along.
+    Each payload is parsed once. A payload that is not exactly one valid JSON
+    object (empty, truncated, plain text, trailing text, not UTF-8) yields a
+    row with every field null; ``keep`` carries message columns along.
     """
     schema = wire_schema(service).simpleString()
-    parsed = messages.selectExpr(*[C.q(k) for k in keep], f"from_json({payload_text(value)}, '{schema}') AS data")
+    parsed = messages.selectExpr(
+        *[C.q(k) for k in keep],
+        f"from_json({payload_text(value)}, '{schema}') AS data",
+        f"{looks_like_object(value)} AS shaped",
+    )
+    ok = f"(shaped AND data IS NOT NULL AND data.{CORRUPT} IS NULL)"
     exprs = [C.q(k) for k in keep]
     for f in service.raw_schema.fields:
-        exprs.append(C.alias(_from_text(f, f.dataType, f"data.{C.q(f.name)}"), f.name))
+        exprs.append(C.alias(f"CASE WHEN {ok} THEN {_from_text(f.dataType, f'data.{C.q(f.name)}')} END", f.name))
     return parsed.selectExpr(*exprs)
 
 
