@@ -67,3 +67,12 @@ def test_top_k_limits_each_task_before_the_shuffle(spark, sf0001):
 
 def test_zone_lookup_is_broadcast(spark, sf0001):
     assert "BroadcastHashJoin" in plan_of(QUERIES["airport_trip_share"](spark, sf0001))
+
+
+def test_each_message_is_parsed_once(spark, sf0001):
+    from tripweave.plans.streams import captured_batch
+    from tripweave.services import GREEN, YELLOW
+    from tripweave.streaming.jobs import staged_trips
+
+    for svc in (YELLOW, GREEN):
+        assert plan_of(staged_trips(captured_batch(spark, sf0001), svc), "simple").count("from_json(") == 1

@@ -76,10 +76,12 @@ def parse_trips(messages: DataFrame, service: Service, value: str = "value", kee
     row with every field null; ``keep`` carries message columns along.
     """
     schema = wire_schema(service).simpleString()
+    # The parse is produced by a generator: filters on the parsed fields (the fare
+    # check) cannot be pushed below it, so each payload is parsed exactly once.
     parsed = messages.selectExpr(
         *[C.q(k) for k in keep],
-        f"from_json({payload_text(value)}, '{schema}') AS data",
-        f"{looks_like_object(value)} AS shaped",
+        f"inline(array(named_struct('data', from_json({payload_text(value)}, '{schema}'), "
+        f"'shaped', {looks_like_object(value)})))",
     )
     ok = f"(shaped AND data IS NOT NULL AND data.{CORRUPT} IS NULL)"
     exprs = [C.q(k) for k in keep]
