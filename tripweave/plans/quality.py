@@ -117,7 +117,8 @@ def out_of_span_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for t in RAW_TABLES:
         pickup, dropoff = _pickup_dropoff(t)
-        df = spark.read.parquet(table_path(data_dir, t)).select(pickup, dropoff)
+        times = T.StructType([T.StructField(pickup, T.TimestampNTZType()), T.StructField(dropoff, T.TimestampNTZType())])
+        df = spark.read.schema(times).parquet(table_path(data_dir, t))
         parts.append(clock_problems(df, t, pickup, dropoff))
     return typed(stack(parts), "table_name string, reason string, trips bigint")
 
