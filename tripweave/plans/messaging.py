@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.functions import columns as C
-from tripweave.functions.messages import is_malformed, payload_text
+from tripweave.functions.messages import CORRUPT, is_malformed, looks_like_object, payload_text
 from tripweave.plans.streams import captured_batch
 from tripweave.plans.trips import typed
 from tripweave.services import BY_TOPIC
@@ -44,14 +44,21 @@ def duplicate_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
                       "min_offset bigint, max_offset bigint, gaps bigint")
 
 
-def dropoff_of_message(topic_col: str = "topic", value: str = "value") -> str:
-    """The dropoff wall-clock time in a message, by topic, parsed as the stream jobs parse it."""
-    cases = []
-    for topic, svc in BY_TOPIC.items():
-        field = svc.dropoff
-        probe = f"from_json({payload_text(value)}, 'STRUCT<`{field}`: STRING>').`{field}`"
-        cases.append(f"WHEN {topic_col} = '{topic}' THEN try_cast({probe} AS TIMESTAMP_NTZ)")
-    return f"CASE {' '.join(cases)} END"
+def with_dropoff(messages: DataFrame) -> DataFrame:
+    """Messages with the dropoff wall-clock time of their trip, read as the stream jobs read it.
+
+    Each payload is parsed once, for all three services' dropoff fields; the
+    topic picks the field. Only a payload that is exactly one JSON object
+    yields a dropoff; 'NaT' and unparsable times are null.
+    """
+    fields = {topic: svc.dropoff for topic, svc in BY_TOPIC.items()}
+    schema = ", ".join(f"`{f}`: STRING" for f in dict.fromkeys(fields.values())) + f", {CORRUPT}: STRING"
+    parsed = messages.selectExpr(
+        "*", f"from_json({payload_text('value')}, 'STRUCT<{schema}>') AS d", f"{looks_like_object('value')} AS shaped")
+    pick = " ".join(f"WHEN '{topic}' THEN d.`{field}`" for topic, field in fields.items())
+    valid = f"shaped AND d IS NOT NULL AND d.{CORRUPT} IS NULL"
+    return parsed.selectExpr(*[C.q(c) for c in messages.columns],
+                             f"CASE WHEN {valid} THEN try_cast(CASE topic {pick} END AS TIMESTAMP_NTZ) END AS dropoff")
 
 
 def epoch_seconds_of_wall_clock(ntz: str) -> str:
@@ -65,8 +72,8 @@ def message_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier instant applies and a spring-gap time moves forward an hour,
     which is how ``convert_timezone`` resolves local times.
     """
-    msgs = distinct_messages(captured_batch(spark, data_dir))
-    utc_dropoff = f"convert_timezone('{TRIP_TIME_ZONE}', 'UTC', {dropoff_of_message()})"
+    msgs = with_dropoff(distinct_messages(captured_batch(spark, data_dir)))
+    utc_dropoff = f"convert_timezone('{TRIP_TIME_ZONE}', 'UTC', dropoff)"
     rows = msgs.selectExpr(
         "topic", "date_from_unix_date(CAST(floor(unix_micros(timestamp) / 86400000000D) AS INT)) AS arrival_date",
         f"unix_micros(timestamp) / 1000000D - {epoch_seconds_of_wall_clock(utc_dropoff)} AS lag",
