@@ -26,9 +26,14 @@ def split_bad_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def quarantine_bad_messages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write malformed messages to a quarantine table and the rest to a passed table; return the quarantined."""
     root = target or run_folder(spark, "quarantine_bad_messages")
-    bad, good = split_bad_messages(captured_batch(spark, data_dir))
-    bad.write.mode("errorifexists").parquet(join(root, "quarantined"))
-    good.write.mode("errorifexists").parquet(join(root, "passed"))
+    flagged = distinct_messages(captured_batch(spark, data_dir)).selectExpr(
+        *MESSAGE_ID, "timestamp", "value", C.alias(is_malformed("value"), "bad")).persist()
+    try:
+        # Both outputs come from one scan and one parse of each message.
+        flagged.filter("bad").drop("bad").write.mode("errorifexists").parquet(join(root, "quarantined"))
+        flagged.filter("NOT bad").drop("bad").write.mode("errorifexists").parquet(join(root, "passed"))
+    finally:
+        flagged.unpersist()
     return spark.read.parquet(join(root, "quarantined")).selectExpr(*MESSAGE_ID, "timestamp", "value")
 
 
