@@ -76,3 +76,15 @@ def test_each_message_is_parsed_once(spark, sf0001):
 
     for svc in (YELLOW, GREEN):
         assert plan_of(staged_trips(captured_batch(spark, sf0001), svc), "simple").count("from_json(") == 1
+
+
+def test_month_reload_pushes_its_range_into_every_scan(spark, sf0001):
+    from tripweave.operators.cleaning import clean_trips
+    from tripweave.plans import loads
+    from tripweave.services import YELLOW
+    from tripweave.sources.files import scan_trips
+
+    raw = scan_trips(spark, loads.yellow_sources(sf0001), YELLOW.raw_schema)
+    plan = plan_of(clean_trips(raw.filter(loads.month_predicate(YELLOW.pickup, 2020, 1)), YELLOW))
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert len(pushed) == 2 and all("LessThan(tpep_pickup_datetime,2020-02-01" in line for line in pushed)
