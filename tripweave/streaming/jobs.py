@@ -72,7 +72,7 @@ def run_to_completion(queries: Sequence[StreamingQuery]) -> None:
     try:
         while pending:
             for q in list(pending):
-                if q.awaitTermination(0.5):
+                if q.awaitTermination(0.1):
                     pending.remove(q)
                     err = q.exception()
                     if err is not None:
