@@ -72,3 +72,24 @@ def test_sample_is_reproducible_and_sized(spark, sf001):
         + (SELECT COUNT(*) FROM hvfhs_trips WHERE pickup_datetime IS NOT NULL)""")
     m = total[0][0]
     assert abs(n - 0.1 * m) <= 4 * math.sqrt(m * 0.1 * 0.9) + 1
+
+
+def test_travel_time_quantiles_rank_within_bound(spark, sf0001):
+    _, rows = duckdb_rows(sf0001, f"""WITH t AS (
+        SELECT 'y' AS flag, tpep_pickup_datetime AS pickup, tpep_dropoff_datetime AS dropoff, PULocationID AS pu,
+               DOLocationID AS dz, fare_amount AS fare FROM yellow_trips
+        UNION ALL SELECT 'g', lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID, fare_amount FROM green_trips)
+        SELECT flag, pu, dz, hour(pickup), list(s ORDER BY s) FROM (
+            SELECT *, date_sub('second', pickup, dropoff) AS s FROM t
+            WHERE {KEPT.format(f='fare')} AND pickup IS NOT NULL AND dropoff IS NOT NULL)
+        WHERE s > 0 AND s <= 10800 GROUP BY ALL""")
+    got = {(r.flag, r.PULocationID, r.DOLocationID, r.hour): r for r in sketches.zone_pair_travel_times(spark, sf0001).collect()}
+    assert len(got) == len(rows)
+    for flag, pu, dz, hour, secs in rows:
+        r = got[(flag, pu, dz, hour)]
+        n = len(secs)
+        assert r.trips == n
+        for q, v in ((0.5, r.p50_seconds), (0.9, r.p90_seconds)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, s in enumerate(secs) if s == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.0001 * n)

@@ -84,6 +84,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_wait_quantiles": sketches.approx_wait_quantiles,
     "heavy_hitter_od_pairs": sketches.heavy_hitter_od_pairs,
     "sample_trips_stratified": sketches.sample_trips_stratified,
+    "zone_pair_travel_times": sketches.zone_pair_travel_times,
     "zone_flow_pagerank": graphs.zone_flow_pagerank,
     "zone_connected_components": graphs.zone_connected_components,
     "fare_regression": learning.fare_regression,
