@@ -21,24 +21,31 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+# Folders chosen for local sessions that name no shared folder, per application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a fresh folder and the setting is
-    filled in; a cluster session without it is an error, because a folder on
-    one machine would be invisible to the others.
+    A local session without the setting gets a fresh folder of its own (kept
+    for the life of the application, and used for Spark's checkpoints too); a
+    cluster session without it is an error, because a folder on one machine
+    would be invisible to the others.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if not root:
+        root = _LOCAL_ROOTS.get(sc.applicationId) or sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach "
                 "(for example on HDFS or object storage)"
             )
-        root = tempfile.mkdtemp(prefix="tripweave-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(join(root, PACKAGE_FOLDER, "rdd-checkpoints"))
+        root = _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="tripweave-"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(join(root, PACKAGE_FOLDER, "rdd-checkpoints"))
     return root
 
 
