@@ -33,6 +33,8 @@ from tripweave.session import table_path
 
 QUERIES_PER_BLOCK = 512
 VECTORS_PER_BUCKET = 2048
+# Every partition of queries meets every partition of buckets in a task of its own, so each side gets at most this many.
+MOST_PARTITIONS = 64
 # From this cosine on, the coordinate interval excludes enough to be worth testing.
 HIGH_COSINE = 0.7
 EXACT = float(1 << 53)  # sums of whole numbers below this are exact in floating point
@@ -145,9 +147,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     is not compared with the query of the same id; ties go to the smaller id.
     """
     length = "sqrt(aggregate(vector, 0D, (s, x) -> s + CAST(x AS DOUBLE) * x))"
+
+    def parts(rows: DataFrame, block: int) -> int:
+        return min(MOST_PARTITIONS, 1 + rows.count() // block)
+
     buckets = (vectors.selectExpr("id", "vector", f"{length} AS length").repartitionByRange(F.desc("length"))
-               .sortWithinPartitions(F.desc("length")).select("id", "vector").mapInArrow(pack(VECTORS_PER_BUCKET), BLOCK))
-    asked = queries.select("id", "vector").repartition("id").mapInArrow(pack(QUERIES_PER_BLOCK), BLOCK)
+               .coalesce(parts(vectors, VECTORS_PER_BUCKET)).sortWithinPartitions(F.desc("length")).select("id", "vector").mapInArrow(pack(VECTORS_PER_BUCKET), BLOCK))
+    asked = queries.select("id", "vector").repartition(parts(queries, QUERIES_PER_BLOCK)).mapInArrow(pack(QUERIES_PER_BLOCK), BLOCK)
     asked = asked.selectExpr("width AS q_width", "ids AS q_ids", "data AS q_data")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
