@@ -45,8 +45,8 @@ def test_promote_twice_adds_nothing(spark, sf001, scratch):
     streams.run_trip_streams(spark, sf001, join(scratch, "staging"))
     staging = {s.flag: join(scratch, "staging", f"{s.name}_tab") for s in (YELLOW, GREEN)}
     wh = Warehouse(spark, join(scratch, "warehouse"))
-    first = streams.promote(spark, staging, wh, join(scratch, "_cp"), "one")
-    second = streams.promote(spark, staging, wh, join(scratch, "_cp"), "two")
+    first = streams.promote(spark, staging, wh, join(scratch, "_cp"))
+    second = streams.promote(spark, staging, wh, join(scratch, "_cp"))
     staged = sum(spark.read.parquet(p).count() for p in staging.values())
     assert sum(r.promoted for r in first.collect()) == staged
     assert second.count() == 0
@@ -54,6 +54,52 @@ def test_promote_twice_adds_nothing(spark, sf001, scratch):
     assert facts == staged
 
 
+def test_second_staging_folder_is_promoted_too(spark, sf001, scratch):
+    wh = Warehouse(spark, join(scratch, "warehouse"))
+    rows = spark.read.parquet(f"{sf001}/green_trips.parquet").limit(0).count()
+    for name in ("a", "b"):
+        root = join(scratch, name)
+        streams.run_trip_streams(spark, sf001, root)
+        staged = {"g": join(root, "green_tab")}
+        promoted = streams.promote(spark, staged, wh, join(root, "_cp"))
+        rows += spark.read.parquet(staged["g"]).count()
+        assert sum(r.promoted for r in promoted.collect()) > 0
+        assert wh.facts("green", GREEN.clean_schema).count() == rows
+
+
+def test_repeated_load_replaces_itself(spark, sf001, scratch):
+    wh = Warehouse(spark, scratch)
+    rows = spark.createDataFrame([], GREEN.clean_schema).unionByName(
+        loads.clean_trips(spark.read.parquet(f"{sf001}/green_trips.parquet"), GREEN).limit(50))
+    for _ in range(2):
+        wh.append_facts(rows, "green", "batch-0")
+    assert wh.facts("green", GREEN.clean_schema).count() == 50
+
+
+def test_messages_far_behind_are_kept(spark, scratch):
+    """Four micro-batches, the last five days behind the others, with exact repeats in each."""
+    from tripweave.streaming.jobs import land_raw
+
+    folder = join(scratch, "messages")
+    for k, day in enumerate((10, 11, 12, 5)):
+        spark.sql(f"""SELECT topic, 0 AS partition, {100 * k} + id AS offset, TIMESTAMP'2023-01-{day:02d} 00:00:00' AS timestamp,
+                      CAST(NULL AS BINARY) AS key, CAST('{{}}' AS BINARY) AS value
+                      FROM range(10) LATERAL VIEW explode(array('{YELLOW.topic}', '{GREEN.topic}')) AS topic
+                      LATERAL VIEW explode(array(1, 2)) AS copy""").drop("id", "copy").coalesce(1).write.mode("append").parquet(folder)
+    t = streams.target(scratch, "raw")
+    messages = streams.read_topic_stream(spark, folder=folder, max_files_per_trigger=1)
+    run_to_completion([land_raw(messages, t)])
+    assert spark.read.parquet(t.path).count() == 80
+
+
+def test_second_export_has_new_identities(spark, scratch):
+    rows = spark.sql("SELECT CAST(id AS STRING) AS t FROM range(8)").selectExpr("CAST(t AS BINARY) AS value")
+    for _ in range(2):
+        streams.write_topic(rows, "made_up_topic", folder=join(scratch, "topic"))
+    sent = streams.read_topic_batch(spark, folder=join(scratch, "topic"))
+    assert sent.select("topic", "partition", "offset").distinct().count() == 16
+
+
 def test_reload_month_replaces_only_that_month(spark, sf001, scratch):
     wh = Warehouse(spark, scratch)
     src = [f"{sf001}/yellow_trips.parquet"]

@@ -59,6 +59,8 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol:
         dangling = stats.dangling
         if stats.delta is None or stats.delta <= tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} steps")
     return ranks.select("node", "rank")
 
 
@@ -83,4 +85,6 @@ def connected_components(spark: SparkSession, links: DataFrame, nodes: DataFrame
         labels = jumped.select("node", "label")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still grow after {max_iter} steps")
     return labels.selectExpr("node", "label AS component")

@@ -19,7 +19,7 @@ from tripweave.operators import reports as R
 from tripweave.operators.cleaning import clean_trips
 from tripweave.plans.trips import ALL_TRIPS, LOAD_OPTIONS, raw_trips, trip_rows, typed
 from tripweave.services import BY_FLAG, GREEN, HVFHS, LEGACY_YELLOW_TABLE, YELLOW, Service
-from tripweave.session import run_folder, table_path
+from tripweave.session import path_exists, run_folder, table_path
 from tripweave.sources.files import parquet_files, scan_trips
 from tripweave.sources.warehouse import FACT_TABLES, Warehouse, WriteReport
 
@@ -191,10 +191,8 @@ class DailyZoneSummary:
         self.root = root.rstrip("/")
 
     def _applied(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/applied")
-        except Exception:
-            return None
+        path = f"{self.root}/applied"
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
 
     def version(self) -> int:
         applied = self._applied()

@@ -8,6 +8,9 @@ of the captured folder (see ``tripweave.sources.messages``).
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +18,16 @@ from tripweave.functions import columns as C
 from tripweave.functions.messages import encode_trips
 from tripweave.plans.trips import TAXI, cleaned_trips, raw_trips, typed
 from tripweave.services import BY_FLAG, FHV, GREEN, MESSAGES_TABLE, YELLOW, Service
-from tripweave.session import join, run_folder
+from tripweave.session import join, path_exists, run_folder
 from tripweave.sources.messages import MESSAGE_ID, read_topic_batch, read_topic_stream, write_topic
-from tripweave.sources.warehouse import FACT_TABLES, Warehouse
+from tripweave.sources.warehouse import FACT_TABLES, LOAD_COLUMN, Warehouse
 from tripweave.streaming import monitors
 from tripweave.streaming.jobs import (
     StreamTarget, land_raw, read_staged, run_to_completion, staged_trips, stream_fhv, stream_service, unique_name,
 )
 
 CAPTURED = f"{MESSAGES_TABLE}.parquet"
+MOST_REPLAYED_ROWS = 100_000
 
 
 def captured_stream(spark: SparkSession, data_dir: str, topics=None, max_files_per_trigger=None) -> DataFrame:
@@ -143,30 +147,31 @@ def publish_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder).select("topic", "value")
 
 
-def backfill(spark: SparkSession, data_dir: str, root: str, max_rows: int = 500) -> dict[str, str]:
+def backfill(spark: SparkSession, data_dir: str, root: str, max_rows: int = MOST_REPLAYED_ROWS) -> dict[str, str]:
     """Replay stored yellow and green trips through the streams, at most ``max_rows`` per increment.
 
-    The history is published once into message files of at most ``max_rows``
-    records; each stream then takes one file per micro-batch until none is
-    left. The checkpoints let a stopped replay resume without resending or
-    skipping rows.
+    Each service's history is published once, into message files of at most
+    ``max_rows`` records in a folder of its own; its stream takes one file per
+    micro-batch until none is left. An export that was cut short leaves no
+    completion marker and starts over in a new folder; the checkpoints let a
+    stopped replay resume without resending or skipping rows.
     """
-    topics = join(root, "topics")
-    marker = join(root, "topics", "_SUCCESS")
-    try:
-        spark.read.text(marker)
-        published = True
-    except Exception:
-        published = False
-    if not published:
-        publish(spark, data_dir, topics, max_records_per_file=max_rows)
-    stream = read_topic_stream(spark, [YELLOW.topic, GREEN.topic], folder=topics, max_files_per_trigger=1)
-    targets = {s.flag: target(root, f"{s.name}_tab") for s in (YELLOW, GREEN)}
-    run_to_completion([stream_service(stream, s, targets[s.flag]) for s in (YELLOW, GREEN)])
+    targets, queries = {s.flag: target(root, f"{s.name}_tab") for s in (YELLOW, GREEN)}, []
+    for s in (YELLOW, GREEN):
+        tries = join(root, "topics", s.name)
+        attempt = 0
+        while path_exists(spark, join(tries, str(attempt))) and not path_exists(spark, join(tries, str(attempt), "_SUCCESS")):
+            attempt += 1
+        topic = join(tries, str(attempt))
+        if not path_exists(spark, topic):
+            write_topic(encode_trips(raw_trips(spark, data_dir, s), s), s.topic, folder=topic, max_records_per_file=max_rows)
+        messages = read_topic_stream(spark, [s.topic], folder=topic, max_files_per_trigger=1)
+        queries.append(stream_service(messages, s, targets[s.flag]))
+    run_to_completion(queries)
     return {f: t.path for f, t in targets.items()}
 
 
-def backfill_trip_stream(spark: SparkSession, data_dir: str, max_rows: int = 500) -> DataFrame:
+def backfill_trip_stream(spark: SparkSession, data_dir: str, max_rows: int = MOST_REPLAYED_ROWS) -> DataFrame:
     """Replay the stored history in bounded increments; staged rows per service and pickup month."""
     paths = backfill(spark, data_dir, run_folder(spark, "backfill_trip_stream"), max_rows)
     parts = [spark.read.schema(BY_FLAG[f].clean_schema).parquet(p).selectExpr(f"'{f}' AS flag", "year", "month")
@@ -177,56 +182,35 @@ def backfill_trip_stream(spark: SparkSession, data_dir: str, max_rows: int = 500
 
 # ---------------------------------------------------------------- staging into the warehouse
 
-def promote(spark: SparkSession, staging: dict[str, str], warehouse: Warehouse, checkpoints: str, run_id: str) -> DataFrame:
+def promote(spark: SparkSession, staging: dict[str, str], warehouse: Warehouse, checkpoints: str) -> DataFrame:
     """Append staged trips to the fact tables, reading staging incrementally from the last run.
 
     Staged rows are already cleaned, so they are only cast to the fact
-    layout. Each micro-batch is recorded in a promotion log with its batch id;
-    a batch found in the log is skipped, so a replayed batch is not appended
-    twice. Returns this run's promoted rows per service, year and month.
+    layout. Each micro-batch is a load named after its checkpoint and number:
+    a batch repeated after a crash replaces what it wrote before. Returns this
+    run's promoted rows per service, year and month.
     """
-    # One log folder per service: two streams appending to one folder at once would clash in the committer.
-    logs = {flag: join(warehouse.root, f"_promotions_{flag}") for flag in staging}
-    queries = []
+    queries, loads = [], []
     for flag, path in staging.items():
         svc = BY_FLAG[flag]
-        table = FACT_TABLES[flag]
-        log = logs[flag]
-
-        def sink(batch: DataFrame, batch_id: int, flag=flag, svc=svc, table=table, log=log) -> None:
-            try:
-                done = spark.read.parquet(log).filter(f"flag = '{flag}' AND batch_id = {batch_id}").limit(1).count() > 0
-            except Exception:
-                done = False
-            if done:
-                return
-            batch = batch.persist()
-            try:
-                warehouse.append_facts(batch.selectExpr(*[C.q(c) for c in svc.clean_columns]), table)
-                batch.groupBy("year", "month").agg(F.count(F.lit(1)).alias("promoted")).selectExpr(
-                    f"'{flag}' AS flag", "year", "month", "promoted", f"{batch_id}L AS batch_id", f"'{run_id}' AS run_id"
-                ).write.mode("append").parquet(log)
-            finally:
-                batch.unpersist()
+        checkpoint = join(checkpoints, f"promote_{svc.name}")
+
+        def sink(batch: DataFrame, batch_id: int, flag=flag, svc=svc, checkpoint=checkpoint) -> None:
+            load = f"{uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex}-{batch_id}"
+            warehouse.append_facts(batch.selectExpr(*[C.q(c) for c in svc.clean_columns]), FACT_TABLES[flag], load)
+            loads.append((flag, load))
 
         stream = spark.readStream.schema(svc.clean_schema).parquet(path)
         queries.append(stream.writeStream.foreachBatch(sink).queryName(unique_name(f"promote_{svc.name}"))
-                       .option("checkpointLocation", join(checkpoints, f"promote_{svc.name}"))
-                       .trigger(availableNow=True).start())
+                       .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_completion(queries)
-    parts = []
-    for log in logs.values():
-        try:
-            parts.append(spark.read.parquet(log).filter(f"run_id = '{run_id}'"))
-        except Exception:
-            continue
-    if not parts:
-        return spark.createDataFrame([], "flag string, year int, month int, promoted bigint")
-    this_run = parts[0]
-    for p in parts[1:]:
-        this_run = this_run.unionByName(p)
-    out = this_run.groupBy("flag", "year", "month").agg(F.sum("promoted").alias("promoted"))
-    return typed(out, "flag string, year int, month int, promoted bigint")
+    counts = [spark.createDataFrame([], "flag string, year int, month int, promoted bigint")]
+    for flag in staging:
+        if mine := [load for f, load in loads if f == flag]:
+            rows = spark.read.parquet(warehouse.path(FACT_TABLES[flag])).filter(F.col(LOAD_COLUMN).isin(mine))
+            counts.append(rows.groupBy("year", "month").agg(F.count(F.lit(1)).alias("promoted"))
+                          .selectExpr(f"'{flag}' AS flag", "year", "month", "promoted"))
+    return typed(reduce(DataFrame.unionByName, counts), "flag string, year int, month int, promoted bigint")
 
 
 def promote_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,7 +219,7 @@ def promote_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     run_trip_streams(spark, data_dir, join(root, "staging"))
     staging = {s.flag: join(root, "staging", f"{s.name}_tab") for s in (YELLOW, GREEN)}
     wh = Warehouse(spark, join(root, "warehouse"))
-    return promote(spark, staging, wh, join(root, "_checkpoints"), "first")
+    return promote(spark, staging, wh, join(root, "_checkpoints"))
 
 
 def reconcile(batch: dict[str, DataFrame], stream: dict[str, DataFrame], pickup_columns: dict[str, str]) -> DataFrame:

@@ -65,3 +65,9 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, table: str) -> str:
     """Path of one Parquet table in a data folder."""
     return join(data_dir, f"{table}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach; other errors are raised."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)

@@ -6,9 +6,10 @@ messages: Parquet files with Kafka's record columns (``topic``, ``partition``,
 DataFrame, so every job downstream is transport-agnostic.
 
 A message is identified by (topic, partition, offset); a redelivered copy has
-the same identity. Streams drop copies with a watermark on the broker
-timestamp, so the state kept for that stays bounded: copies of one record
-share its timestamp, and records reach a partition in timestamp order.
+the same identity. Kafka delivers each offset once per checkpoint; streams
+over captured folders drop copies by identity, with no limit on how late a
+message or its copy may come. That needs one small state entry per message,
+which belongs in the RocksDB state store on a cluster.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tripweave.session import path_exists
+
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType(), True),
     T.StructField("partition", T.IntegerType(), True),
@@ -28,8 +31,6 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 MESSAGE_ID = ("topic", "partition", "offset")
 
-# How long a redelivered copy may trail its first arrival and still be recognised.
-DEFAULT_REDELIVERY_WINDOW = "2 days"
 
 
 def _in_topics(df: DataFrame, topics: Sequence[str] | None) -> DataFrame:
@@ -74,14 +75,12 @@ def read_topic_batch(spark: SparkSession, topics: Sequence[str] | None = None, *
     return _in_topics(reader.parquet(folder), topics)
 
 
-def distinct_messages(messages: DataFrame, redelivery_window: str | None = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
+def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per message identity; redelivered copies are dropped.
 
-    On a stream a watermark on the broker timestamp bounds the state; on a
-    batch the copies are simply grouped away (partial aggregation first).
+    There is no watermark: it would also drop new messages that arrive behind
+    it, such as those of a lagging partition.
     """
-    if messages.isStreaming:
-        return messages.withWatermark("timestamp", redelivery_window).dropDuplicates([*MESSAGE_ID, "timestamp"])
     return messages.dropDuplicates(list(MESSAGE_ID))
 
 
@@ -91,7 +90,8 @@ def write_topic(messages: DataFrame, topic: str, *, folder: str | None = None, k
 
     With Kafka the broker assigns partitions and offsets. With a message
     folder, the partition is the writing task and the offset the row's
-    position in it, so every message gets a unique identity; files hold at
+    position in it, counted on from the folder's last export, so every message
+    gets a unique identity; files hold at
     most ``max_records_per_file`` messages, which bounds a replay increment.
     """
     if kafka_servers:
@@ -100,9 +100,13 @@ def write_topic(messages: DataFrame, topic: str, *, folder: str | None = None, k
         return
     if folder is None:
         raise ValueError("give either kafka_servers or a message folder")
+    last = 0
+    if path_exists(messages.sparkSession, folder):
+        sent = messages.sparkSession.read.schema(MESSAGE_SCHEMA).parquet(folder).filter(f"topic = '{topic}'")
+        last = sent.selectExpr("coalesce(max(offset) + 1, 0) AS next").first().next
     stamped = messages.selectExpr(
         f"'{topic}' AS topic", "CAST(spark_partition_id() AS INT) AS partition",
-        "monotonically_increasing_id() - (CAST(spark_partition_id() AS BIGINT) << 33) AS offset",
+        f"monotonically_increasing_id() - (CAST(spark_partition_id() AS BIGINT) << 33) + {last} AS offset",
         "current_timestamp() AS timestamp", "CAST(NULL AS BINARY) AS key", "value",
     )
     writer = stamped.write.mode("append")
