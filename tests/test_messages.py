@@ -94,3 +94,13 @@ def test_payload_with_trailing_text_parses_to_nulls(spark):
     rows = {r.id: r for r in parse_trips(df, YELLOW, keep=("id",)).collect()}
     assert rows[1].fare_amount is None
     assert rows[2].fare_amount == 7.0
+
+
+def test_exactly_one_object_is_accepted(spark):
+    """Made-up payloads: only one complete object, with white space around it at most, is well formed."""
+    from tripweave.functions.messages import is_malformed
+
+    good = ['{"a":1}', '\n{"a":1}\r\n', '{}', '{"a":NaN}']
+    bad = ['{"a":1}{"a":2}', '{"a":1} x}', '{"a":1}}', '{"a":1},{"a":2}', '{"a":1}]', "[1]", "null", "", "x", '{"a":1']
+    rows = spark.createDataFrame([(p,) for p in good + bad], "p string").selectExpr("p", "CAST(p AS BINARY) AS value")
+    assert {r.p for r in rows.filter(is_malformed("value")).collect()} == set(bad)

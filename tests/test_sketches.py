@@ -82,7 +82,7 @@ def test_travel_time_quantiles_rank_within_bound(spark, sf0001):
         SELECT flag, pu, dz, hour(pickup), list(s ORDER BY s) FROM (
             SELECT *, date_sub('second', pickup, dropoff) AS s FROM t
             WHERE {KEPT.format(f='fare')} AND pickup IS NOT NULL AND dropoff IS NOT NULL)
-        WHERE s > 0 AND s <= 10800 GROUP BY ALL""")
+        WHERE s > 0 GROUP BY ALL""")
     got = {(r.flag, r.PULocationID, r.DOLocationID, r.hour): r for r in sketches.zone_pair_travel_times(spark, sf0001).collect()}
     assert len(got) == len(rows)
     for flag, pu, dz, hour, secs in rows:

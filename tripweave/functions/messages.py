@@ -17,19 +17,20 @@ from pyspark.sql import types as T
 from tripweave.functions import columns as C
 from tripweave.services import Service
 
-CORRUPT = "_corrupt_record"
+# Payloads are parsed as the first element of an array whose second is this mark. Text after the object, or a second
+# object, breaks the array or moves the mark, so exactly one complete object is accepted.
+END_FIELD = "_end"
 
 
 def wire_schema(service: Service) -> T.StructType:
-    """How a service's raw row is read from JSON: every field as its JSON text, plus a corrupt-record marker.
+    """How a service's raw row is read from JSON: every field as its JSON text, plus the end mark.
 
     Reading values as text means no field can fail conversion inside the
     JSON reader (``1.0`` for an int, ``NaN``, a quoted number); values are
-    cast afterwards, field by field, and the marker is set only when the
-    payload itself is not valid JSON.
+    cast afterwards, field by field.
     """
     fields = [T.StructField(f.name, T.StringType(), True) for f in service.raw_schema.fields]
-    return T.StructType(fields + [T.StructField(CORRUPT, T.StringType(), True)])
+    return T.StructType(fields + [T.StructField(END_FIELD, T.StringType(), True)])
 
 
 def payload_text(value: str = "value") -> str:
@@ -37,22 +38,25 @@ def payload_text(value: str = "value") -> str:
     return f"CAST({value} AS STRING)"
 
 
-def looks_like_object(value: str = "value") -> str:
-    """Cheap checks every JSON object payload passes: non-empty UTF-8 text inside '{' ... '}'."""
+def parsed_array(value: str, schema: str) -> str:
+    """The payload and the end mark, parsed together; null if that is not valid JSON."""
     text = payload_text(value)
-    return (f"({value} IS NOT NULL AND length({value}) > 0 AND is_valid_utf8({text}) "
-            f"AND ltrim({text}) LIKE '{{%' AND rtrim({text}) LIKE '%}}')")
+    return f"""from_json(IF(is_valid_utf8({text}), concat('[', {text}, ',{{"{END_FIELD}":"x"}}]'), NULL), 'ARRAY<{schema}>')"""
+
+
+def is_one_object(parsed: str) -> str:
+    """True when ``parsed`` (from ``parsed_array``) holds exactly one object before the end mark."""
+    return f"coalesce(size({parsed}) = 2 AND get({parsed}, 0) IS NOT NULL AND get({parsed}, 1).{END_FIELD} = 'x', false)"
 
 
 def is_malformed(value: str = "value") -> str:
     """True when the payload is not exactly one complete JSON object.
 
-    Empty, truncated or plain-text payloads, arrays, bare values, trailing
-    text and bytes that are not UTF-8 are malformed. The bare token NaN and
-    unknown or miscased keys are fine.
+    Empty, truncated or plain-text payloads, arrays, bare values, text after
+    the object and bytes that are not UTF-8 are malformed. White space around
+    the object, the bare token NaN and unknown or miscased keys are fine.
     """
-    probe = f"from_json({payload_text(value)}, 'STRUCT<{CORRUPT}: STRING>')"
-    return f"(NOT {looks_like_object(value)} OR {probe} IS NULL OR {probe}.{CORRUPT} IS NOT NULL)"
+    return f"(NOT {is_one_object(parsed_array(value, f'STRUCT<{END_FIELD}: STRING>'))})"
 
 
 def _from_text(target: T.DataType, src: str) -> str:
@@ -80,13 +84,12 @@ def parse_trips(messages: DataFrame, service: Service, value: str = "value", kee
     # check) cannot be pushed below it, so each payload is parsed exactly once.
     parsed = messages.selectExpr(
         *[C.q(k) for k in keep],
-        f"inline(array(named_struct('data', from_json({payload_text(value)}, '{schema}'), "
-        f"'shaped', {looks_like_object(value)})))",
+        f"inline(array(named_struct('parsed', {parsed_array(value, schema)})))",
     )
-    ok = f"(shaped AND data IS NOT NULL AND data.{CORRUPT} IS NULL)"
+    ok = is_one_object("parsed")
     exprs = [C.q(k) for k in keep]
     for f in service.raw_schema.fields:
-        exprs.append(C.alias(f"CASE WHEN {ok} THEN {_from_text(f.dataType, f'data.{C.q(f.name)}')} END", f.name))
+        exprs.append(C.alias(f"CASE WHEN {ok} THEN {_from_text(f.dataType, f'get(parsed, 0).{C.q(f.name)}')} END", f.name))
     return parsed.selectExpr(*exprs)
 
 

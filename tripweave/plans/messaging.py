@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.functions import columns as C
-from tripweave.functions.messages import CORRUPT, is_malformed, looks_like_object, payload_text
+from tripweave.functions.messages import END_FIELD, is_malformed, is_one_object, parsed_array
 from tripweave.plans.streams import captured_batch
 from tripweave.plans.trips import typed
 from tripweave.services import BY_TOPIC
@@ -57,11 +57,12 @@ def with_dropoff(messages: DataFrame) -> DataFrame:
     yields a dropoff; 'NaT' and unparsable times are null.
     """
     fields = {topic: svc.dropoff for topic, svc in BY_TOPIC.items()}
-    schema = ", ".join(f"`{f}`: STRING" for f in dict.fromkeys(fields.values())) + f", {CORRUPT}: STRING"
+    schema = ", ".join(f"`{f}`: STRING" for f in dict.fromkeys(fields.values())) + f", {END_FIELD}: STRING"
     parsed = messages.selectExpr(
-        "*", f"from_json({payload_text('value')}, 'STRUCT<{schema}>') AS d", f"{looks_like_object('value')} AS shaped")
+        "*", f"{parsed_array('value', f'STRUCT<{schema}>')} AS parsed").selectExpr(
+        "*", "get(parsed, 0) AS d", f"{is_one_object('parsed')} AS valid")
     pick = " ".join(f"WHEN '{topic}' THEN d.`{field}`" for topic, field in fields.items())
-    valid = f"shaped AND d IS NOT NULL AND d.{CORRUPT} IS NULL"
+    valid = "valid"
     return parsed.selectExpr(*[C.q(c) for c in messages.columns],
                              f"CASE WHEN {valid} THEN try_cast(CASE topic {pick} END AS TIMESTAMP_NTZ) END AS dropoff")
 

@@ -85,7 +85,7 @@ def zone_pair_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical taxi travel time per pickup-dropoff zone pair and pickup hour, for travel-time estimates.
 
     Trips are yellow and green rows the loads keep, with pickup and dropoff
-    and a duration in (0, 3 hours]. Per service, zone pair and hour: trips,
+    and a positive duration. Per service, zone pair and hour: trips,
     and approximate median and 90th percentile duration in seconds (rank
     error at most trips / 10,000); the sketches merge per task, so a busy pair
     never gathers its trips in one place.
@@ -94,7 +94,7 @@ def zone_pair_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = trips.filter("dropoff IS NOT NULL").selectExpr(
         "flag", "PULocationID", "DOLocationID", "CAST(hour(pickup) AS INT) AS hour",
         C.alias(C.seconds_between("pickup", "dropoff"), "seconds"),
-    ).filter("seconds > 0 AND seconds <= 10800")
+    ).filter("seconds > 0")
     out = rows.groupBy("flag", "PULocationID", "DOLocationID", "hour").agg(
         F.count(F.lit(1)).alias("trips"),
         F.expr(f"percentile_approx(seconds, array(0.5D, 0.9D), {QUANTILE_ACCURACY})").alias("q"),
