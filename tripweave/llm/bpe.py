@@ -25,6 +25,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ from tripweave.llm.text import documents
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WHITE = b" \t\n\r\x0b\x0c"
 # Fragments remembered per Python worker; when full, the memory starts anew.
-REMEMBERED_FRAGMENTS = 400_000
+REMEMBERED_FRAGMENTS = 100_000
 # Tokens decoded at a time, so that index arrays stay small.
 DECODE_STEP = 1 << 18
 
@@ -57,9 +58,16 @@ def byte_letters() -> dict[str, int]:
 class Fragments(dict):
     """Fragments seen so far, each with its ids packed as 32-bit numbers; new ones are encoded when asked for."""
 
-    def __init__(self, coder):
+    def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.coder = coder
+        self.ranks = ranks
+
+    @cached_property
+    def coder(self):
+        """Built when the first fragment is encoded; workers that only decode never need it."""
+        import tiktoken
+
+        return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
 
     def __missing__(self, fragment: bytes) -> bytes:
         if len(self) >= REMEMBERED_FRAGMENTS:
@@ -76,8 +84,6 @@ class Vocabulary:
     """
 
     def __init__(self, spec: bytes):
-        import tiktoken
-
         tree = json.loads(spec)
         split = tree["pre_tokenizer"]
         if tree["normalizer"] or split["type"] != "ByteLevel" or split["add_prefix_space"] or not split["use_regex"]:
@@ -91,10 +97,9 @@ class Vocabulary:
         merged = [ranks[bytes(letters[c] for c in "".join(pair))] for pair in tree["model"]["merges"]]
         if merged != sorted(merged):
             raise ValueError("merges must be in the order of their ids")
-        self.coder = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.find = re.compile(self.fragment_pattern(ranks)).findall
         self.cut_special = re.compile(b"(" + b"|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + b")")
-        self.ids_of = Fragments(self.coder).__getitem__
+        self.ids_of = Fragments(ranks).__getitem__
         tokens = {i: t for t, i in (*ranks.items(), *self.special.items())}
         self.sizes = np.array([len(tokens.get(i, b"")) for i in range(max(tokens) + 1)], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
@@ -176,9 +181,11 @@ class Bpe:
 
 
 def encode_array(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-    packed = [vocabulary.encode(t.as_py()) for t in texts]
-    ends = np.cumsum([0, *(len(p) // 4 for p in packed)])
-    values = pa.array(np.frombuffer(b"".join(packed), np.uint32).view(np.int32))
+    packed, ends = bytearray(), [0]  # one buffer for the whole batch, handed on without a copy
+    for text in texts:
+        packed += vocabulary.encode(text.as_py())
+        ends.append(len(packed) // 4)
+    values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(packed)])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
 
