@@ -7,8 +7,10 @@ import hashlib
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from tripweave.llm import chat_format, token_shards, top_k, url_filter
+from tripweave.llm.bpe import default_vocabulary
 
 MARKS = chat_format.CHAT.marks()
 
@@ -73,6 +75,21 @@ def test_shards_hold_all_ids_in_training_order(spark, scratch):
     assert pieces == {k: (t or "").encode() + b"\xff" for k, t in enumerate(texts)}
 
 
+def test_encoded_shards_decode_to_the_texts(spark, scratch):
+    texts = [None, "", "two words", "é" * 50, "many more words than one sequence holds " * 40, "x", "x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    index, shape = token_shards.encoded_shards(docs, scratch, length=16, per_shard=7)
+    sequences = list(token_shards.read_sequences(scratch, shape))
+    coder = Tokenizer.from_file(default_vocabulary())
+    ids = {}
+    for r in index.orderBy("doc_id", "first_id").collect():
+        ids[r.doc_id] = ids.get(r.doc_id, []) + sequences[r.slot][r.at:r.at + r.n_ids].tolist()
+    assert ids == {k: coder.encode(t or "").ids + [coder.token_to_id("<|endoftext|>")] for k, t in enumerate(texts)}
+    assert sorted(r.slot for r in index.select("slot").distinct().collect()) == list(range(shape.sequences))
+    empty, shape = token_shards.encoded_shards(docs.limit(0), scratch + "/none")
+    assert empty.count() == 0 and shape.sequences == 0
+
+
 def test_top_k_matches_brute_force(spark):
     random = np.random.default_rng(3)
     centres = random.normal(0, 40, (5, 8))

@@ -157,7 +157,7 @@ class Bpe:
 
     def __init__(self, spark: SparkSession, vocabulary: str | None = None):
         with open(vocabulary or default_vocabulary(), "rb") as file:
-            spec = spark.sparkContext.broadcast(file.read())
+            spec = self._spec = spark.sparkContext.broadcast(file.read())
 
         @F.arrow_udf("array<int>")
         def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -175,6 +175,24 @@ class Bpe:
         """Token ids of a text column, as an array."""
         return self._encode(F.coalesce(text.cast("binary"), F.lit(b"")))
 
+    def packed(self, text: Column, width: int) -> Column:
+        """Token ids of a text column as little-endian numbers of ``width`` bytes; the vocabulary's ids must fit."""
+        spec = self._spec
+
+        @F.arrow_udf("binary")
+        def pack(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in texts:
+                vocabulary = loaded(spec.value)
+                if len(vocabulary.sizes) > 1 << 8 * width:
+                    raise ValueError(f"{len(vocabulary.sizes)} token ids do not fit in {width} bytes")
+                yield pa.array([np.frombuffer(vocabulary.encode(t.as_py()), "u4").astype(f"<u{width}").tobytes() for t in batch], pa.binary())
+
+        return pack(F.coalesce(text.cast("binary"), F.lit(b"")))
+
+    def special_id(self, token: str) -> int:
+        """The id of a special token such as an end mark."""
+        return loaded(self._spec.value).special[token.encode()]
+
     def decode(self, ids: Column) -> Column:
         """The text that an array of token ids stands for."""
         return self._decode(F.coalesce(ids, F.array().cast("array<int>")))

@@ -8,10 +8,12 @@ Slots are dealt to shards in ranges; each task sorts its pieces and writes
 whole shard files in which sequence ``s`` starts at ``s * length * width``
 bytes. A reader can therefore start at any slot and read on in order.
 
-Positions in the stream come from running totals over slices of a hash of the
-document id, so no task sees more than a slice and no single row grows. Shard
+Ids are written once in the order in which the documents are read, each with
+its place within its task. Running totals over the tasks, one row each, then
+place every document on the stream, so only the cut pieces are shuffled. Shard
 files are written under a temporary name and moved into place, so a task that
-runs twice leaves the same file.
+runs twice leaves the same file. The same input read in the same splits gives
+the same order.
 
 Null and empty texts give one end mark. The last sequence is filled with end marks.
 """
@@ -24,27 +26,32 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripweave.llm.bpe import Bpe
 from tripweave.llm.text import documents
+from tripweave.operators.relational import bounded_broadcast
 from tripweave.session import join, run_folder
 
-SLICE_BITS = 16
 ROUNDS = 4
-# The byte-level vocabulary: ids 0 to 247 are the bytes of UTF-8 text, 255 ends a document.
-END_OF_TEXT = b"\xff"
+END_OF_TEXT = "<|endoftext|>"
+ID_WIDTH = 2
 
 
 class Layout(NamedTuple):
-    """How sequences are stored: ``length`` ids of ``width`` bytes each, ``per_shard`` sequences to a file."""
+    """How sequences are stored: ``length`` ids of ``width`` bytes each, ``per_shard`` sequences to a file.
+
+    ``end`` is the packed end mark; by default a byte that UTF-8 text never holds, for ids that are plain bytes.
+    """
 
     sequences: int
     length: int = 2048
     width: int = 1
     per_shard: int = 8192
-    end: bytes = END_OF_TEXT
+    end: bytes = b"\xff"
 
     @property
     def stride(self) -> int:
@@ -74,18 +81,32 @@ def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return place.astype(np.int64)
 
 
-def on_stream(docs: DataFrame, ids: str, width: int) -> DataFrame:
-    """``doc_id``, ``ids`` (packed) and ``start``, the document's place in the stream of all ids.
+def stage_ids(docs: DataFrame, ids: str, folder: str, width: int) -> DataFrame:
+    """Write every document's ids once, with its place: ``doc_id``, ``ids``, ``n_ids``, ``part`` and ``ahead``.
 
-    Documents follow each other by a hash of their id; equal ids by content.
+    ``part`` numbers the task that wrote the document, ``ahead`` counts the ids before it there.
     """
-    rows = docs.selectExpr("doc_id", f"{ids} AS ids", "xxhash64(doc_id) AS place").selectExpr(
-        "*", f"CAST(octet_length(ids) DIV {width} AS BIGINT) AS n_ids", f"shiftright(place, {64 - SLICE_BITS}) AS slice")
-    slices = rows.groupBy("slice").agg(F.sum("n_ids").alias("slice_ids"))
-    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    starts = slices.selectExpr("slice", f"coalesce(sum(slice_ids) OVER (ORDER BY slice {before}), 0) AS slice_start")
-    return rows.join(starts, "slice").selectExpr(
-        "doc_id", "ids", "n_ids", f"slice_start + coalesce(sum(n_ids) OVER (PARTITION BY slice ORDER BY place, n_ids, xxhash64(ids) {before}), 0) AS start")
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            sizes = pc.binary_length(batch["ids"]).to_numpy(zero_copy_only=False).astype(np.int64) // width
+            ends = total + np.cumsum(sizes)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(sizes), batch["part"], pa.array(ends - sizes)],
+                                             names=["doc_id", "ids", "n_ids", "part", "ahead"])
+            total = int(ends[-1]) if len(ends) else total
+
+    rows = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{ids} AS ids", "spark_partition_id() AS part")
+    placed = rows.mapInArrow(number, "doc_id bigint, ids binary, n_ids bigint, part int, ahead bigint")
+    placed.write.option("compression", "zstd").parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def on_stream(staged: DataFrame) -> DataFrame:
+    """Add ``start``, the document's place in the stream of all ids: part follows part."""
+    parts = staged.groupBy("part").agg(F.sum("n_ids").alias("part_ids"))
+    starts = parts.selectExpr("part", "coalesce(sum(part_ids) OVER (ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS part_start")
+    return staged.join(bounded_broadcast(starts), "part").selectExpr("doc_id", "ids", "n_ids", "part_start + ahead AS start")
 
 
 def write_shards(docs: DataFrame, ids: str, folder: str, key: int = 42, **layout) -> tuple[DataFrame, Layout]:
@@ -94,23 +115,25 @@ def write_shards(docs: DataFrame, ids: str, folder: str, key: int = 42, **layout
     ``ids`` is a SQL expression for a document's ids, packed little-endian and
     ended by an end mark. Returns where every piece of a document went, one
     row each (``doc_id``, ``first_id``, ``n_ids``, ``slot``, ``at``, ``shard``),
-    and the layout that readers need.
+    and the layout that readers need. The ids also stay under ``ids`` in
+    document order, so another training order needs no second encoding.
     """
     spark = docs.sparkSession
     width = layout.get("width", 1)
-    total = docs.selectExpr(f"sum(octet_length({ids}) DIV {width}) AS n").first().n or 0
+    staged = stage_ids(docs, ids, join(folder, "ids"), width)
+    total = staged.agg(F.sum("n_ids").alias("n")).first().n or 0
     length = layout.get("length", Layout(0).length)
     shape = Layout(sequences=-(-total // length), **layout)
 
     def slots(sequence: pa.Array) -> pa.Array:
         return pa.array(permute(sequence.to_numpy(zero_copy_only=False), shape.sequences, key))
 
-    # The text is cut into all its pieces at once; exploding first would copy it for every piece.
+    # A document is cut into all its pieces at once; exploding first would copy it for every piece.
     cut = f"""transform(sequence(start DIV {length}, (start + n_ids - 1) DIV {length}), s -> struct(
         s AS sequence, greatest(s * {length} - start, 0) AS first_id, greatest(start - s * {length}, 0) AS at,
         substring(ids, CAST(greatest(s * {length} - start, 0) * {width} + 1 AS INT),
                   CAST(({length} - greatest(start - s * {length}, 0)) * {width} AS INT)) AS piece))"""
-    pieces = on_stream(docs, ids, width).filter("n_ids > 0").selectExpr("doc_id", f"inline({cut})")
+    pieces = on_stream(staged).filter("n_ids > 0").selectExpr("doc_id", f"inline({cut})")
     placed = pieces.withColumn("slot", F.arrow_udf(slots, "bigint")("sequence")).selectExpr(
         "doc_id", "first_id", "slot", "at", "piece", f"CAST(slot DIV {shape.per_shard} AS INT) AS shard")
     ordered = placed.repartitionById(max(1, shape.shards), F.col("shard")).sortWithinPartitions("slot", "at")
@@ -182,7 +205,14 @@ def read_sequences(folder: str, shape: Layout, slot: int = 0) -> Iterator[np.nda
                 yield np.frombuffer(data, kind)
 
 
+def encoded_shards(docs: DataFrame, folder: str, vocabulary: str | None = None, **layout) -> tuple[DataFrame, Layout]:
+    """Encode column ``text`` and write its token ids as shards, 16 bits each, an end mark after every document."""
+    bpe = Bpe(docs.sparkSession, vocabulary)
+    end = bpe.special_id(END_OF_TEXT).to_bytes(ID_WIDTH, "little")
+    tokens = docs.select("doc_id", bpe.packed(F.col("text"), ID_WIDTH).alias("tokens"))
+    return write_shards(tokens, f"concat(tokens, X'{end.hex()}')", folder, width=ID_WIDTH, end=end, **layout)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every document's byte-level ids in training order; returns where each piece of a document lies."""
-    ids = "concat(CAST(coalesce(text, '') AS BINARY), X'FF')"
-    return write_shards(documents(spark, data_dir), ids, run_folder(spark, "shards"))[0]
+    """Write every document's token ids in training order; returns where each piece of a document lies."""
+    return encoded_shards(documents(spark, data_dir), run_folder(spark, "shards"), per_shard=4096)[0]
