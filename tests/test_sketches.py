@@ -74,6 +74,17 @@ def test_sample_is_reproducible_and_sized(spark, sf001):
     assert abs(n - 0.1 * m) <= 4 * math.sqrt(m * 0.1 * 0.9) + 1
 
 
+def test_sample_does_not_depend_on_how_files_are_split(spark, sf001):
+    a = sorted(map(str, sketches.sample_trips_stratified(spark, sf001, 0.05, 3).collect()))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert sorted(map(str, sketches.sample_trips_stratified(spark, sf001, 0.05, 3).collect())) == a
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(str, sketches.sample_trips_stratified(spark, sf001, 0.05, 4).collect())) != a
+
+
 def test_travel_time_quantiles_rank_within_bound(spark, sf0001):
     _, rows = duckdb_rows(sf0001, f"""WITH t AS (
         SELECT 'y' AS flag, tpep_pickup_datetime AS pickup, tpep_dropoff_datetime AS dropoff, PULocationID AS pu,

@@ -68,14 +68,15 @@ def sample_trips_stratified(spark: SparkSession, data_dir: str, fraction: float
 
     Every candidate row (repeats included) is kept independently with
     probability ``fraction``, so each (service, year, month) stratum gets
-    about ``fraction`` of its rows. The same seed over the same files gives
-    the same sample.
+    about ``fraction`` of its rows. The choice hashes the seed with the row's
+    file and place in it, so the same seed over the same files gives the same
+    sample however the files are split into tasks.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    trips = trip_rows(spark, data_dir, ALL_TRIPS, ["pickup", "dropoff", "PULocationID", "DOLocationID", "distance", "fare"],
-                      with_pickup=True)
-    sample = trips.sample(withReplacement=False, fraction=fraction, seed=seed)
+    chosen = f"shiftrightunsigned(xxhash64(_metadata.file_name, _metadata.row_index, {int(seed)}L), 11) < {int(fraction * (1 << 53))}L"
+    sample = trip_rows(spark, data_dir, ALL_TRIPS, ["pickup", "dropoff", "PULocationID", "DOLocationID", "distance", "fare"],
+                       with_pickup=True, where=chosen)
     out = sample.selectExpr("flag", "pickup", "dropoff", "PULocationID", "DOLocationID", "distance AS distance_miles", "fare")
     return typed(out, "flag string, pickup timestamp_ntz, dropoff timestamp_ntz, PULocationID int, DOLocationID int, "
                       "distance_miles double, fare double")

@@ -97,19 +97,21 @@ def trip_rows(
     fare_checked: bool = False,
     with_pickup: bool = False,
     extra: Mapping[str, str] | None = None,
+    where: str | None = None,
 ) -> DataFrame:
     """Raw trips of several services stacked under shared column names.
 
     ``fare_checked`` keeps the rows a load keeps (fare, null or NaN as 0, >= 0);
     ``with_pickup`` drops rows with no pickup time. Repeated rows stay.
-    ``extra`` adds named expressions over the shared columns.
+    ``extra`` adds named expressions over the shared columns. ``where`` is a
+    condition on the stored rows, which may use Spark's ``_metadata``.
     """
     parts = []
     for flag in flags:
         svc = BY_FLAG[flag]
         shared = shared_columns(svc)
         wanted = list(columns) if columns is not None else list(shared)
-        conditions = []
+        conditions = [where] if where else []
         if fare_checked:
             conditions.append(C.fare_kept(C.q(svc.fare)))
         if with_pickup:
