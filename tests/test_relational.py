@@ -20,6 +20,12 @@ def test_take_and_skip_partition_the_ordered_rows(spark):
     assert len(rest) == 6 and rest[-1] == (1, None)
 
 
+def test_ranking_in_parts_first_changes_nothing(spark):
+    df = spark.range(2000).selectExpr("id % 2 AS k", "id * 7919 % 501 AS n", "id")
+    whole, parts = (top_per_group(df, ["k"], ["n DESC", "id ASC"], 30, salts=s) for s in (1, 8))
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, parts.collect()))
+
+
 def test_top_per_group_and_shares(spark):
     df = spark.createDataFrame([("a", 1, 5), ("a", 2, 7), ("a", 3, 7), ("b", 1, 1)], "k string, id int, n bigint")
     top = {(r.k, r.rank): r.id for r in top_per_group(df, ["k"], ["n DESC", "id ASC"], 2).collect()}

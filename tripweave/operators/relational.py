@@ -40,14 +40,20 @@ def with_share(df: DataFrame, count: str, by: Sequence[str], name: str = "share"
     return df.selectExpr("*", f"CAST({C.q(count)} AS DOUBLE) / sum({C.q(count)}) {over} AS {C.q(name)}")
 
 
-def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[str], k: int, rank: str = "rank") -> DataFrame:
+def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[str], k: int, rank: str = "rank",
+                  salts: int = 1) -> DataFrame:
     """Rows ranked 1..k within each group of ``by`` under ``order`` (SQL order terms).
 
     ``row_number() <= k`` lets Spark place a partial group limit before the
     shuffle, so each task sends at most ``k`` rows per group instead of its
-    whole share of a group.
+    whole share of a group. With many tasks and few groups even that is much
+    for one final task; ``salts`` ranks each group in so many parts first.
     """
     part = ", ".join(C.q(b) for b in by)
+    if salts > 1:
+        own = ", ".join(C.q(c) for c in df.columns)
+        df = df.selectExpr("*", f"row_number() OVER (PARTITION BY {part}, pmod(xxhash64({own}), {int(salts)}) ORDER BY {', '.join(order)}) AS _place")
+        df = df.filter(f"_place <= {int(k)}").drop("_place")
     ranked = df.selectExpr("*", f"row_number() OVER (PARTITION BY {part} ORDER BY {', '.join(order)}) AS {C.q(rank)}")
     return ranked.filter(f"{C.q(rank)} <= {int(k)}")
 

@@ -168,6 +168,6 @@ def longest_trips(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame
                             "distance AS distance_miles", "fare")
     order = ["distance_miles DESC", "pickup ASC NULLS LAST", "dropoff ASC NULLS LAST", "PULocationID ASC NULLS LAST",
              "DOLocationID ASC NULLS LAST", "fare ASC NULLS LAST"]
-    top = top_per_group(rows, ["flag", "year"], order, k)
+    top = top_per_group(rows, ["flag", "year"], order, k, salts=64)
     return typed(top, "flag string, year int, rank int, pickup timestamp_ntz, dropoff timestamp_ntz, PULocationID int, "
                       "DOLocationID int, distance_miles double, fare double")
