@@ -10,31 +10,25 @@ from tripweave.functions.messages import END_FIELD, is_malformed, is_one_object,
 from tripweave.plans.streams import captured_batch
 from tripweave.plans.trips import typed
 from tripweave.services import BY_TOPIC
-from tripweave.session import join, run_folder
+from tripweave.session import run_folder
 from tripweave.sources.messages import MESSAGE_ID, distinct_messages
 
 # Trip times in the messages are New York wall-clock times.
 TRIP_TIME_ZONE = "America/New_York"
 
 
-def split_bad_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct messages split into (quarantined, passed): payloads that are not one JSON object, and the rest."""
-    distinct = distinct_messages(messages).selectExpr(*MESSAGE_ID, "timestamp", "value", C.alias(is_malformed("value"), "bad"))
-    return distinct.filter("bad").drop("bad"), distinct.filter("NOT bad").drop("bad")
-
-
 def quarantine_bad_messages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write malformed messages to a quarantine table and the rest to a passed table; return the quarantined."""
+    """Sort distinct messages into two tables and return the quarantined ones.
+
+    Payloads that are not one JSON object go to ``outcome=quarantined`` under
+    the target folder, all others to ``outcome=passed``, in a single write.
+    """
     root = target or run_folder(spark, "quarantine_bad_messages")
-    flagged = distinct_messages(captured_batch(spark, data_dir)).selectExpr(
-        *MESSAGE_ID, "timestamp", "value", C.alias(is_malformed("value"), "bad")).persist()
-    try:
-        # Both outputs come from one scan and one parse of each message.
-        flagged.filter("bad").drop("bad").write.mode("errorifexists").parquet(join(root, "quarantined"))
-        flagged.filter("NOT bad").drop("bad").write.mode("errorifexists").parquet(join(root, "passed"))
-    finally:
-        flagged.unpersist()
-    return spark.read.parquet(join(root, "quarantined")).selectExpr(*MESSAGE_ID, "timestamp", "value")
+    sorted_out = distinct_messages(captured_batch(spark, data_dir)).selectExpr(
+        *MESSAGE_ID, "timestamp", "value", f"IF({is_malformed('value')}, 'quarantined', 'passed') AS outcome")
+    sorted_out.write.mode("errorifexists").partitionBy("outcome").parquet(root)
+    written = spark.read.schema(sorted_out.schema).parquet(root)
+    return written.filter("outcome = 'quarantined'").selectExpr(*MESSAGE_ID, "timestamp", "value")
 
 
 def duplicate_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
