@@ -2,8 +2,8 @@
 
 A byte pair that occurs inside no vocabulary token can never be joined by a
 merge, so a token boundary is certain between its two bytes. For byte-level
-vocabularies every pair of a visible byte followed by white space is of that
-kind. Texts are cut there, each fragment is encoded on its own (and looked up
+vocabularies nearly every pair of a visible byte followed by white space is of
+that kind. Texts are cut there, each fragment is encoded on its own (and looked up
 when it was seen before), and the ids are concatenated.
 
 Only cuts *before* white space are used. The split pattern of these
@@ -37,8 +37,9 @@ from tripweave.llm.text import documents
 # The split pattern of byte-level BPE vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WHITE = b" \t\n\r\x0b\x0c"
-# Fragments remembered per Python worker; when full, the memory starts anew.
-REMEMBERED_FRAGMENTS = 100_000
+# Fragments remembered per Python worker; when full, the memory starts anew. Longer ones hardly recur.
+REMEMBERED_FRAGMENTS = 300_000
+LONGEST_REMEMBERED = 64
 # Tokens decoded at a time, so that index arrays stay small.
 DECODE_STEP = 1 << 18
 
@@ -70,9 +71,11 @@ class Fragments(dict):
         return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
 
     def __missing__(self, fragment: bytes) -> bytes:
-        if len(self) >= REMEMBERED_FRAGMENTS:
-            self.clear()
-        found = self[fragment] = array.array("I", self.coder.encode_ordinary(fragment.decode("utf-8", "replace"))).tobytes()
+        found = array.array("I", self.coder.encode_ordinary(fragment.decode("utf-8", "replace"))).tobytes()
+        if len(fragment) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED_FRAGMENTS:
+                self.clear()
+            self[fragment] = found
         return found
 
 
@@ -109,15 +112,17 @@ class Vocabulary:
     def fragment_pattern(ranks: dict[bytes, int]) -> bytes:
         """A pattern whose matches are the fragments between forced boundaries.
 
-        A white-space byte opens a fragment if no token holds it right after a
-        visible byte. The others, if any, never open one.
+        A fragment ends before white space, unless some token holds that very
+        pair of bytes (such as a no-break space and a blank).
         """
         inside = {token[k:k + 2] for token in ranks for k in range(len(token) - 1)}
-        closed = bytes(w for w in WHITE if any(bytes((v, w)) in inside for v in range(256) if v not in WHITE))
-        white = b"[" + re.escape(WHITE) + b"]"
-        visible = b"[^" + re.escape(WHITE) + b"]"
-        body = b"(?:" + visible + b"|[" + re.escape(closed) + b"]" + white + b"*)+" if closed else visible + b"+"
-        return white + b"*" + body + b"|" + white + b"+"
+        white, visible = b"[" + re.escape(WHITE) + b"]", b"[^" + re.escape(WHITE) + b"]"
+        joined = []
+        for w in WHITE:
+            if before := bytes(v for v in range(256) if v not in WHITE and bytes((v, w)) in inside):
+                joined.append(b"(?<=[" + re.escape(before) + b"])" + re.escape(bytes([w])))
+        more = b"(?:(?:" + b"|".join(joined) + b")" + white + b"*" + visible + b"*)*" if joined else b""
+        return white + b"*" + visible + b"+" + more + b"|" + white + b"+"
 
     def encode(self, text: bytes) -> bytes:
         """Ids of a whole text, packed as 32-bit numbers."""
