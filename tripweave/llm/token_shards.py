@@ -39,6 +39,8 @@ from tripweave.session import join, run_folder
 ROUNDS = 4
 END_OF_TEXT = "<|endoftext|>"
 ID_WIDTH = 2
+# Pieces are compressed for the shuffle: its own codec gains little on token ids.
+PACKING = "zstd"
 
 
 class Layout(NamedTuple):
@@ -128,14 +130,18 @@ def write_shards(docs: DataFrame, ids: str, folder: str, key: int = 42, **layout
     def slots(sequence: pa.Array) -> pa.Array:
         return pa.array(permute(sequence.to_numpy(zero_copy_only=False), shape.sequences, key))
 
+    def squeeze(pieces: pa.Array) -> pa.Array:
+        return pa.array([pa.compress(p.as_buffer(), codec=PACKING, asbytes=True) for p in pieces], pa.binary())
+
     # A document is cut into all its pieces at once; exploding first would copy it for every piece.
     cut = f"""transform(sequence(start DIV {length}, (start + n_ids - 1) DIV {length}), s -> struct(
         s AS sequence, greatest(s * {length} - start, 0) AS first_id, greatest(start - s * {length}, 0) AS at,
         substring(ids, CAST(greatest(s * {length} - start, 0) * {width} + 1 AS INT),
                   CAST(({length} - greatest(start - s * {length}, 0)) * {width} AS INT)) AS piece))"""
     pieces = on_stream(staged).filter("n_ids > 0").selectExpr("doc_id", f"inline({cut})")
-    placed = pieces.withColumn("slot", F.arrow_udf(slots, "bigint")("sequence")).selectExpr(
-        "doc_id", "first_id", "slot", "at", "piece", f"CAST(slot DIV {shape.per_shard} AS INT) AS shard")
+    placed = pieces.select("*", F.arrow_udf(slots, "bigint")("sequence").alias("slot"), F.arrow_udf(squeeze, "binary")("piece").alias("packed")).selectExpr(
+        "doc_id", "first_id", f"CAST(octet_length(piece) DIV {width} AS BIGINT) AS n_ids", "slot", "at",
+        f"CAST(slot DIV {shape.per_shard} AS INT) AS shard", "packed")
     ordered = placed.repartitionById(max(1, shape.shards), F.col("shard")).sortWithinPartitions("slot", "at")
     schema = "doc_id bigint, first_id bigint, n_ids bigint, slot bigint, at bigint, shard int"
     written = ordered.mapInArrow(shard_writer(folder, shape), schema)
@@ -176,18 +182,15 @@ def shard_writer(folder: str, shape: Layout):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, file = None, None
         for batch in batches:
-            pieces = batch["piece"]
-            for own, at, piece in zip(batch["shard"].to_pylist(), batch["at"].to_pylist(), pieces):
+            for own, at, size, piece in zip(*(batch[c].to_pylist() for c in ("shard", "at", "n_ids")), batch["packed"]):
                 if own != shard:
                     if file:
                         file.close()
                     shard, file = own, ShardFile(folder, own, shape)
                 if at == 0:
                     file.fill()
-                file.add(piece.as_py())
-            sizes = pa.array([len(p.as_py()) // shape.width for p in pieces], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["first_id"], sizes, batch["slot"], batch["at"], batch["shard"]],
-                                             names=["doc_id", "first_id", "n_ids", "slot", "at", "shard"])
+                file.add(pa.decompress(piece.as_buffer(), size * shape.width, codec=PACKING, asbytes=True))
+            yield batch.drop_columns(["packed"])
         if file:
             file.close()
 
