@@ -39,8 +39,8 @@ from tripweave.session import join, run_folder
 ROUNDS = 4
 END_OF_TEXT = "<|endoftext|>"
 ID_WIDTH = 2
-# Pieces are compressed for the shuffle: its own codec gains little on token ids.
-PACKING = "zstd"
+# Pieces are compressed for the shuffle: its own codec gains little on token ids. Higher levels gain nothing more.
+PACKING, PIECE_LEVEL, STAGED_LEVEL = "zstd", 5, 7
 
 
 class Layout(NamedTuple):
@@ -100,7 +100,7 @@ def stage_ids(docs: DataFrame, ids: str, folder: str, width: int) -> DataFrame:
 
     rows = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{ids} AS ids", "spark_partition_id() AS part")
     placed = rows.mapInArrow(number, "doc_id bigint, ids binary, n_ids bigint, part int, ahead bigint")
-    placed.write.option("compression", "zstd").parquet(folder)
+    placed.write.options(**{"compression": PACKING, "parquet.compression.codec.zstd.level": STAGED_LEVEL}).parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 
@@ -131,7 +131,8 @@ def write_shards(docs: DataFrame, ids: str, folder: str, key: int = 42, **layout
         return pa.array(permute(sequence.to_numpy(zero_copy_only=False), shape.sequences, key))
 
     def squeeze(pieces: pa.Array) -> pa.Array:
-        return pa.array([pa.compress(p.as_buffer(), codec=PACKING, asbytes=True) for p in pieces], pa.binary())
+        codec = pa.Codec(PACKING, PIECE_LEVEL)
+        return pa.array([codec.compress(p.as_buffer(), asbytes=True) for p in pieces], pa.binary())
 
     # A document is cut into all its pieces at once; exploding first would copy it for every piece.
     cut = f"""transform(sequence(start DIV {length}, (start + n_ids - 1) DIV {length}), s -> struct(
@@ -146,7 +147,7 @@ def write_shards(docs: DataFrame, ids: str, folder: str, key: int = 42, **layout
     schema = "doc_id bigint, first_id bigint, n_ids bigint, slot bigint, at bigint, shard int"
     written = ordered.mapInArrow(shard_writer(folder, shape), schema)
     index = join(folder, "index.parquet")
-    written.write.parquet(index)
+    written.write.option("compression", PACKING).parquet(index)
     return spark.read.parquet(index), shape
 
 
