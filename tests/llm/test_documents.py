@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import collections
 import hashlib
-import os
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 import xxhash
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tripweave.llm import bpe, language_id, quality_rules, secret_scan, simhash, source_mix
 
+VOCABULARY = bpe.Vocabulary(Path(bpe.default_vocabulary()).read_bytes())
+REFERENCE = Tokenizer.from_file(bpe.default_vocabulary())
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint, size string, _words string"
 PROSE = "the cat and the dog went to a small house by the river and they saw that it was good for all of them "
@@ -60,14 +65,18 @@ def test_good_documents_keep_their_columns(docs):
 
 
 def test_tokens_equal_the_tokenizers_library(spark, docs):
-    from tokenizers import Tokenizer
-
-    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     coder = bpe.Bpe(spark)
     both = docs.select("text", coder.encode(docs["text"]).alias("ids")).select("text", "ids", coder.decode(F.col("ids")).alias("back"))
     for text, ids, back in both.collect():
-        assert ids == reference.encode(text or "", add_special_tokens=False).ids
-        assert back == reference.decode(ids, skip_special_tokens=False) == (text or "")
+        assert ids == REFERENCE.encode(text or "", add_special_tokens=False).ids
+        assert back == REFERENCE.decode(ids, skip_special_tokens=False) == (text or "")
+
+
+# Made-up texts of unusual white space: one token holds a no-break space followed by a blank, so that pair is no cut.
+@given(st.lists(st.sampled_from(["a", "the", "1", "!", "'s", " ", "  ", "\n", "\r\n", "\t", "\xa0", "\xa0 ", "\u2003", "\x85", "é", "日", "<|endoftext|>"])).map("".join))
+def test_cuts_leave_the_ids_unchanged(text):
+    ids = np.frombuffer(VOCABULARY.encode(text.encode()), "u4").tolist()
+    assert ids == REFERENCE.encode(text, add_special_tokens=False).ids
 
 
 def plain_fingerprint(text):
