@@ -39,6 +39,11 @@ def test_parse_edge_payloads(spark):
         assert all(v is None for k, v in rows[i].asDict().items() if k != "id")
 
 
+def test_quarantined_payloads_give_no_trips(spark):
+    rows = parse_trips(messages(spark), YELLOW, keep=("id",), on_corrupt="quarantine").collect()
+    assert sorted(r.id for r in rows) == [0, 1, 2, 3, 7]
+
+
 def test_cleaned_stream_rows_of_edge_payloads(spark):
     raw = parse_trips(messages(spark), YELLOW, keep=("id",))
     cleaned = clean_trips(raw.drop("id"), YELLOW, "keep", False)

@@ -76,6 +76,7 @@ def test_each_message_is_parsed_once(spark, sf0001):
 
     for svc in (YELLOW, GREEN):
         assert plan_of(staged_trips(captured_batch(spark, sf0001), svc), "simple").count("from_json(") == 1
+        assert plan_of(staged_trips(captured_batch(spark, sf0001), svc, "quarantine"), "simple").count("from_json(") == 1
 
 
 def test_month_reload_pushes_its_range_into_every_scan(spark, sf0001):

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from tripweave.functions.messages import is_malformed
 from tripweave.plans import loads, streams
 from tripweave.plans.trips import trip_rows
 from tripweave.services import GREEN, YELLOW
 from tripweave.session import join
+from tripweave.sources.messages import MESSAGE_ID
 from tripweave.sources.warehouse import Warehouse
 from tripweave.streaming.jobs import read_staged, run_to_completion, staged_trips, stream_service
 
@@ -30,6 +32,12 @@ def test_run_trip_streams_counts_are_stable_on_restart(spark, sf001, scratch):
     assert first["g"][1] == single
 
 
+def test_streams_can_leave_malformed_messages_out(spark, sf0001):
+    bad = streams.captured_batch(spark, sf0001, [YELLOW.topic]).filter(is_malformed()).select(*MESSAGE_ID).distinct().count()
+    kept, left = (streams.stream_yellow_trips(spark, sf0001, on_corrupt=c).count() for c in ("keep", "quarantine"))
+    assert bad > 0 and kept - left == bad
+
+
 def test_land_raw_messages_once(spark, sf001, scratch):
     from tripweave.streaming.jobs import land_raw
 

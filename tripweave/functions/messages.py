@@ -72,13 +72,17 @@ def _from_text(target: T.DataType, src: str) -> str:
     return f"try_cast({number} AS {target.simpleString()})"
 
 
-def parse_trips(messages: DataFrame, service: Service, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_trips(messages: DataFrame, service: Service, value: str = "value", keep: tuple[str, ...] = (),
+                on_corrupt: str = "keep") -> DataFrame:
     """Typed raw trips of ``service`` from JSON messages (batch or stream).
 
     Each payload is parsed once. A payload that is not exactly one valid JSON
     object (empty, truncated, plain text, trailing text, not UTF-8) yields a
-    row with every field null; ``keep`` carries message columns along.
+    row with every field null, or none with ``on_corrupt='quarantine'``, which
+    leaves it to the quarantine table; ``keep`` carries message columns along.
     """
+    if on_corrupt not in ("keep", "quarantine"):
+        raise ValueError(f"on_corrupt must be 'keep' or 'quarantine', not {on_corrupt!r}")
     schema = wire_schema(service).simpleString()
     # The parse is produced by a generator: filters on the parsed fields (the fare
     # check) cannot be pushed below it, so each payload is parsed exactly once.
@@ -87,6 +91,8 @@ def parse_trips(messages: DataFrame, service: Service, value: str = "value", kee
         f"inline(array(named_struct('parsed', {parsed_array(value, schema)})))",
     )
     ok = is_one_object("parsed")
+    if on_corrupt == "quarantine":
+        parsed = parsed.filter(ok)
     exprs = [C.q(k) for k in keep]
     for f in service.raw_schema.fields:
         exprs.append(C.alias(f"CASE WHEN {ok} THEN {_from_text(f.dataType, f'get(parsed, 0).{C.q(f.name)}')} END", f.name))

@@ -42,21 +42,21 @@ def target(root: str, name: str) -> StreamTarget:
     return StreamTarget(join(root, name), join(root, "_checkpoints", name))
 
 
-def _stage(spark: SparkSession, data_dir: str, service: Service, job: str) -> DataFrame:
+def _stage(spark: SparkSession, data_dir: str, service: Service, job: str, on_corrupt: str) -> DataFrame:
     root = run_folder(spark, job)
     t = target(root, f"{service.name}_tab")
-    run_to_completion([stream_service(captured_stream(spark, data_dir, [service.topic]), service, t)])
+    run_to_completion([stream_service(captured_stream(spark, data_dir, [service.topic]), service, t, on_corrupt=on_corrupt)])
     return read_staged(spark, service, t.path)
 
 
-def stream_yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_yellow_trips(spark: SparkSession, data_dir: str, on_corrupt: str = "keep") -> DataFrame:
     """Stage cleaned yellow trips from the yellow topic; returns the staging table."""
-    return _stage(spark, data_dir, YELLOW, "stream_yellow_trips")
+    return _stage(spark, data_dir, YELLOW, "stream_yellow_trips", on_corrupt)
 
 
-def stream_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_green_trips(spark: SparkSession, data_dir: str, on_corrupt: str = "keep") -> DataFrame:
     """Stage cleaned green trips from the green topic; returns the staging table."""
-    return _stage(spark, data_dir, GREEN, "stream_green_trips")
+    return _stage(spark, data_dir, GREEN, "stream_green_trips", on_corrupt)
 
 
 def stream_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def stream_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_trip_streams(spark: SparkSession, data_dir: str, root: str | None = None, trigger: dict | None = None,
-                     kafka_servers: str | None = None) -> DataFrame:
+                     kafka_servers: str | None = None, on_corrupt: str = "keep") -> DataFrame:
     """Run the yellow and green streams side by side in one session; report what each staged.
 
     Each stream has its own checkpoint under ``root``; running again on the
@@ -85,7 +85,7 @@ def run_trip_streams(spark: SparkSession, data_dir: str, root: str | None = None
     else:
         messages = captured_stream(spark, data_dir, topics)
     targets = {s.flag: target(root, f"{s.name}_tab") for s in (YELLOW, GREEN)}
-    run_to_completion([stream_service(messages, s, targets[s.flag], trigger) for s in (YELLOW, GREEN)])
+    run_to_completion([stream_service(messages, s, targets[s.flag], trigger, on_corrupt) for s in (YELLOW, GREEN)])
     distinct = captured_batch(spark, data_dir, [YELLOW.topic, GREEN.topic]).select(*MESSAGE_ID).distinct()
     counts = distinct.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))
     rows = []
@@ -213,10 +213,10 @@ def promote(spark: SparkSession, staging: dict[str, str], warehouse: Warehouse,
     return typed(reduce(DataFrame.unionByName, counts), "flag string, year int, month int, promoted bigint")
 
 
-def promote_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def promote_staging(spark: SparkSession, data_dir: str, on_corrupt: str = "keep") -> DataFrame:
     """Stream the taxi topics into staging, then promote staged trips into the fact tables once."""
     root = run_folder(spark, "promote_staging")
-    run_trip_streams(spark, data_dir, join(root, "staging"))
+    run_trip_streams(spark, data_dir, join(root, "staging"), on_corrupt=on_corrupt)
     staging = {s.flag: join(root, "staging", f"{s.name}_tab") for s in (YELLOW, GREEN)}
     wh = Warehouse(spark, join(root, "warehouse"))
     return promote(spark, staging, wh, join(root, "_checkpoints"))

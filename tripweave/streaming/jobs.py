@@ -37,10 +37,10 @@ class StreamTarget:
     checkpoint: str
 
 
-def staged_trips(messages: DataFrame, service: Service) -> DataFrame:
-    """Cleaned trips of ``service`` from its topic's messages (distinct messages only)."""
+def staged_trips(messages: DataFrame, service: Service, on_corrupt: str = "keep") -> DataFrame:
+    """Cleaned trips of ``service`` from its topic's messages (distinct messages only; ``on_corrupt`` as in ``parse_trips``)."""
     mine = messages.filter(f"topic = '{service.topic}'")
-    raw = parse_trips(distinct_messages(mine), service)
+    raw = parse_trips(distinct_messages(mine), service, on_corrupt=on_corrupt)
     return clean_trips(raw, service, **STREAM_OPTIONS[service.flag])
 
 
@@ -84,9 +84,10 @@ def run_to_completion(queries: Sequence[StreamingQuery]) -> None:
         raise
 
 
-def stream_service(messages: DataFrame, service: Service, target: StreamTarget, trigger: dict | None = None) -> StreamingQuery:
+def stream_service(messages: DataFrame, service: Service, target: StreamTarget, trigger: dict | None = None,
+                   on_corrupt: str = "keep") -> StreamingQuery:
     """Start the staging stream of ``service`` (yellow or green)."""
-    return start_append(staged_trips(messages, service), target, f"stage_{service.name}", trigger)
+    return start_append(staged_trips(messages, service, on_corrupt), target, f"stage_{service.name}", trigger)
 
 
 def stream_fhv(messages: DataFrame, target: StreamTarget, trigger: dict | None = None) -> StreamingQuery:
