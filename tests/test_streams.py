@@ -135,6 +135,7 @@ def test_summary_merge_is_order_and_repeat_invariant(spark, sf001, scratch):
     split = loads.DailyZoneSummary(spark, join(scratch, "split"))
     for inc in ("c", "a", "c", "b", "a"):
         split.merge(inc, parts[inc])
+    assert split.is_applied("b") and not split.is_applied("all")
     assert split.result().exceptAll(whole.result()).count() == 0
     assert whole.result().exceptAll(split.result()).count() == 0
 

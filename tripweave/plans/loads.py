@@ -201,9 +201,9 @@ class DailyZoneSummary:
         row = applied.agg(F.max("version").alias("v")).first()
         return int(row.v or 0)
 
-    def applied_ids(self) -> set[str]:
+    def is_applied(self, increment_id: str) -> bool:
         applied = self._applied()
-        return set() if applied is None else {r.increment_id for r in applied.select("increment_id").distinct().collect()}
+        return applied is not None and not applied.filter(F.col("increment_id") == F.lit(increment_id)).isEmpty()
 
     def current(self) -> DataFrame:
         applied = self._applied()
@@ -215,7 +215,7 @@ class DailyZoneSummary:
 
     def merge(self, increment_id: str, trips: DataFrame) -> bool:
         """Merge one increment; returns False when it was already applied."""
-        if increment_id in self.applied_ids():
+        if self.is_applied(increment_id):
             return False
         v = self.version()
         inc = summarize_increment(trips)
