@@ -32,6 +32,16 @@ def test_run_trip_streams_counts_are_stable_on_restart(spark, sf001, scratch):
     assert first["g"][1] == single
 
 
+def test_live_topics_are_counted_where_they_are_read(spark, sf001, sf0001, scratch, monkeypatch):
+    # The folder sf0001 stands in for live topics.
+    for name in ("read_topic_stream", "read_topic_batch"):
+        def read(spark, topics=None, *, kafka_servers=None, original=getattr(streams, name), **options):
+            return original(spark, topics, **(options | {"folder": sf0001, "file_glob": streams.CAPTURED} if kafka_servers else options))
+        monkeypatch.setattr(streams, name, read)
+    live = streams.run_trip_streams(spark, sf001, scratch, kafka_servers="live:9092").collect()
+    assert sorted(live) == sorted(streams.run_trip_streams(spark, sf0001).collect())
+
+
 def test_streams_can_leave_malformed_messages_out(spark, sf0001):
     bad = streams.captured_batch(spark, sf0001, [YELLOW.topic]).filter(is_malformed()).select(*MESSAGE_ID).distinct().count()
     kept, left = (streams.stream_yellow_trips(spark, sf0001, on_corrupt=c).count() for c in ("keep", "quarantine"))

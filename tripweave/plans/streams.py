@@ -82,11 +82,13 @@ def run_trip_streams(spark: SparkSession, data_dir: str, root: str | None = None
     topics = [YELLOW.topic, GREEN.topic]
     if kafka_servers:
         messages = read_topic_stream(spark, topics, kafka_servers=kafka_servers)
+        arrived = read_topic_batch(spark, topics, kafka_servers=kafka_servers)
     else:
         messages = captured_stream(spark, data_dir, topics)
+        arrived = captured_batch(spark, data_dir, topics)
     targets = {s.flag: target(root, f"{s.name}_tab") for s in (YELLOW, GREEN)}
     run_to_completion([stream_service(messages, s, targets[s.flag], trigger, on_corrupt) for s in (YELLOW, GREEN)])
-    distinct = captured_batch(spark, data_dir, [YELLOW.topic, GREEN.topic]).select(*MESSAGE_ID).distinct()
+    distinct = arrived.select(*MESSAGE_ID).distinct()
     counts = distinct.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))
     rows = []
     for s in (YELLOW, GREEN):
