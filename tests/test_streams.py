@@ -163,14 +163,11 @@ def test_replay_slices_cover_every_row_once(spark, sf0001):
     for p in pieces[1:]:
         whole = whole.unionByName(p)
     assert whole.count() == n and whole.exceptAll(raw).count() == 0
-    old = relational.TOP_K_SLICE_LIMIT
-    relational.TOP_K_SLICE_LIMIT = 0
-    try:
-        far = relational.slice_rows(raw.repartition(5), order, 900, 400)
-        near = raw.orderBy(*relational.sort_columns(order)).offset(900).limit(400)
-        assert far.exceptAll(near).count() == 0 and near.exceptAll(far).count() == 0
-    finally:
-        relational.TOP_K_SLICE_LIMIT = old
+    dealt = relational.slice_rows(raw.repartition(5), order, 900, 400)
+    direct = raw.orderBy(*relational.sort_columns(order)).offset(900).limit(400)
+    assert dealt.exceptAll(direct).count() == 0 and direct.exceptAll(dealt).count() == 0
+    plan = dealt._jdf.queryExecution().toString()
+    assert "TakeOrdered" not in plan and "GlobalLimit" not in plan, "no single task gets the first rows of all others"
 
 
 def test_stream_monitors_equal_batch_aggregates(spark, sf001):

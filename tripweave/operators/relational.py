@@ -88,24 +88,16 @@ def skip_rows(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
     return df.orderBy(*sort_columns(order)).offset(n)
 
 
-# Slices ending within this many rows are taken with a per-task top-k.
-TOP_K_SLICE_LIMIT = 100_000
-
-
 def slice_rows(df: DataFrame, order: Sequence[str], skip: int, take: int) -> DataFrame:
     """Rows at positions ``skip + 1`` .. ``skip + take`` in ``order`` (SQL order terms, a total order).
 
-    Near the front, each task keeps only its first ``skip + take`` rows
-    before one merge. Further in, the rows are range-partitioned by the sort,
-    each partition's size is counted (one number per partition reaches the
+    The rows are range-partitioned by the sort, each partition's size is counted (one number per partition reaches the
     driver), and each partition keeps only the rows whose global position
     falls in the slice, so no task ever holds more than its own partition.
     """
     if skip < 0 or take < 0:
         raise ValueError("skip and take must be >= 0")
     terms = sort_columns(order)
-    if skip + take <= TOP_K_SLICE_LIMIT:
-        return df.orderBy(*terms).offset(skip).limit(take)
     cols = df.columns
     tagged = (df.orderBy(*terms)
               .withColumn("_part", F.spark_partition_id())
