@@ -20,7 +20,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 
 from tripweave.llm.text import quoted
-from tripweave.session import shared_root
+from tripweave.session import run_folder, shared_root
 
 
 class Rule(NamedTuple):
@@ -40,6 +40,9 @@ FEATURES = 1 << 14
 # The classifier learns from at most this many labelled URLs, chosen by hash.
 TRAINING_URLS = 10_000
 
+# Columns that judging adds, finally or on the way.
+ADDED = ("host", "path", "rule", "ruled", "verdict", "grams", "features", "rawprediction", "probability", "prediction")
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -85,15 +88,20 @@ def train(labelled: DataFrame) -> LogisticRegressionModel | None:
     small = with_features(small.checkpoint())
     if small.select("label").distinct().count() < 2:
         return None
-    return LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=50).fit(small)
+    # A newly fitted model holds on to the session and cannot always be sent to tasks; one that was stored and read again can.
+    place = run_folder(labelled.sparkSession, "url-filter")
+    LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=50).fit(small).save(place)
+    return LogisticRegressionModel.load(place)
 
 
 def judge(urls: DataFrame, labelled: DataFrame, rules: Sequence[Rule] = RULES, url: str = "url") -> DataFrame:
     """``urls`` with ``host``, ``path``, the ``rule`` that decided (or null) and the ``verdict``.
 
     ``labelled`` holds ``host``, ``path`` and ``verdict`` of known URLs. If it
-    knows only one verdict or none, URLs without a rule are allowed.
+    knows only one verdict or none, URLs without a rule are allowed. Other
+    columns of ``urls`` named like one in ``ADDED`` are left out.
     """
+    urls = urls.select([c for c in urls.columns if c == url or c.lower() not in ADDED])
     parts = split_urls(urls, url).selectExpr("*", f"{rule_choice(rules, 'prefix')} AS rule", f"{rule_choice(rules, 'verdict')} AS ruled")
     model = train(labelled)
     if model is None:
