@@ -64,6 +64,14 @@ def test_good_documents_keep_their_columns(docs):
     assert sorted(r.doc_id for r in kept.collect()) == [6, 6]
 
 
+def test_texts_of_unlisted_languages_are_kept(spark):
+    # Made-up texts; the last has none of the function words of its own language.
+    russian = " ".join(f"это{k} слово{k} и ещё{k} одно" for k in range(30))
+    rows = [(1, russian, "ru"), (2, russian, None), (3, " ".join(f"word{k} other{k}" for k in range(90)), "en")]
+    kept = quality_rules.keep_good_documents(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_tokens_equal_the_tokenizers_library(spark, docs):
     coder = bpe.Bpe(spark)
     both = docs.select("text", coder.encode(docs["text"]).alias("ids")).select("text", "ids", coder.decode(F.col("ids")).alias("back"))

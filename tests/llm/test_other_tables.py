@@ -103,4 +103,6 @@ def test_top_k_matches_brute_force(spark):
         best = [j for j in np.lexsort((np.arange(300), -scores)) if j != q][:6]
         want += [(q, rank, int(j), int(scores[j])) for rank, j in enumerate(best, 1)]
     assert sorted(map(tuple, top_k.nearest(table, table.filter("id % 20 = 0"), 6).collect())) == want
+    again = table.filter("id % 20 = 0")
+    assert sorted(map(tuple, top_k.nearest(table, again.unionAll(again), 6).collect())) == want
     assert top_k.nearest(table.limit(0), table.limit(0)).count() == 0

@@ -29,7 +29,8 @@ class Rule(NamedTuple):
 
 
 SYMBOLS = "#*$%&|<>"
-# Very frequent function words of English, French, German and Spanish.
+# Very frequent function words of the languages in STOP_LANGUAGES, in that order.
+STOP_LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = ("the of and to in is that with for on as it by at be this from or are an "
               "le la les de des du un une et en est que qui dans pour par sur au avec "
               "der die das und den von zu mit ist ein eine im dem nicht auf für sich als auch "
@@ -42,7 +43,8 @@ BASE_RULES = (
 STYLE_RULES = (
     Rule("mean_word_length", "word_chars / nullif(n_words, 0)", least=3, most=12),
     Rule("symbols_per_word", "n_symbols / nullif(n_words, 0)", most=0.25),
-    Rule("stop_words_per_word", "n_stop_words / nullif(n_words, 0)", least=0.02),
+    # Texts of other or unknown languages are not judged by words that they cannot have.
+    Rule("stop_words_per_word", f"IF(lang IN {STOP_LANGUAGES}, n_stop_words / nullif(n_words, 0), 1)", least=0.02),
     Rule("repeated_lines", "n_dup_lines / nullif(n_lines, 0)", most=0.5),
 )
 
@@ -94,16 +96,19 @@ def passes(rules: Sequence[Rule]) -> str:
 
 
 def judge(docs: DataFrame, base: Sequence[Rule] = BASE_RULES, style: Sequence[Rule] = STYLE_RULES, text: str = "text") -> DataFrame:
-    """``docs`` with its measures, ``base_failed`` and ``kept`` (true where all rules hold)."""
+    """``docs`` with its measures, ``base_failed`` and ``kept`` (true where all rules hold).
+
+    ``docs`` has a column ``lang``, which may be null.
+    """
     return measure(docs, text).selectExpr("*", f"NOT {passes(base)} AS base_failed", f"{passes([*base, *style])} AS kept")
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass every rule, with their own columns."""
-    return judge(docs.selectExpr("struct(*) AS row", "text")).filter("kept").select("row.*")
+    return judge(docs.selectExpr("struct(*) AS row", "text", "lang")).filter("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document; one row each with its measures and verdict."""
-    return judge(documents(spark, data_dir).select("doc_id", "text")).select(
+    return judge(documents(spark, data_dir).select("doc_id", "text", "lang")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")

@@ -97,8 +97,9 @@ def word_count(text: str = "text") -> str:
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix of all sources takes."""
-    docs = documents(spark, data_dir)
-    return mix(docs, word_count()).select("doc_id", "size", "source_size", "target", "taken")
+    # Words are counted in the scan; no text is shuffled.
+    docs = documents(spark, data_dir).selectExpr("doc_id", "source", f"{word_count()} AS n_words")
+    return mix(docs, "n_words").select("doc_id", "size", "source_size", "target", "taken")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
@@ -107,5 +108,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     Documents stay whole: one that a budget cuts is taken if at least half of
     it fits.
     """
-    taken = mix(docs.selectExpr("struct(*) AS doc", "doc_id", "source", "text"), word_count())
+    # Rows that share an id are told apart by their text's hash, so each keeps its place in every run.
+    rows = docs.selectExpr("struct(*) AS doc", "doc_id", "source", "xxhash64(text) AS text_hash", f"{word_count()} AS n_words")
+    taken = mix(rows, "n_words", key=("doc_id", "text_hash"))
     return taken.selectExpr("doc", "explode(array_repeat(0, copies)) AS copy").select("doc.*")

@@ -145,7 +145,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     Both tables have ``id`` (bigint) and ``vector`` (array<bigint>). A vector
     is not compared with the query of the same id; ties go to the smaller id.
+    A query id that is repeated is answered once, for its smallest vector.
     """
+    queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
     length = "sqrt(aggregate(vector, 0D, (s, x) -> s + CAST(x AS DOUBLE) * x))"
 
     def parts(rows: DataFrame, block: int) -> int:
