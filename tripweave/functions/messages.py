@@ -73,13 +73,14 @@ def _from_text(target: T.DataType, src: str) -> str:
 
 
 def parse_trips(messages: DataFrame, service: Service, value: str = "value", keep: tuple[str, ...] = (),
-                on_corrupt: str = "keep") -> DataFrame:
+                on_corrupt: str = "keep", valid: str | None = None) -> DataFrame:
     """Typed raw trips of ``service`` from JSON messages (batch or stream).
 
     Each payload is parsed once. A payload that is not exactly one valid JSON
     object (empty, truncated, plain text, trailing text, not UTF-8) yields a
     row with every field null, or none with ``on_corrupt='quarantine'``, which
-    leaves it to the quarantine table; ``keep`` carries message columns along.
+    leaves it to the quarantine table; ``keep`` carries message columns along, and
+    ``valid`` names a column that tells whether the payload was one object.
     """
     if on_corrupt not in ("keep", "quarantine"):
         raise ValueError(f"on_corrupt must be 'keep' or 'quarantine', not {on_corrupt!r}")
@@ -93,7 +94,7 @@ def parse_trips(messages: DataFrame, service: Service, value: str = "value", kee
     ok = is_one_object("parsed")
     if on_corrupt == "quarantine":
         parsed = parsed.filter(ok)
-    exprs = [C.q(k) for k in keep]
+    exprs = [C.q(k) for k in keep] + ([C.alias(ok, valid)] if valid else [])
     for f in service.raw_schema.fields:
         exprs.append(C.alias(f"CASE WHEN {ok} THEN {_from_text(f.dataType, f'get(parsed, 0).{C.q(f.name)}')} END", f.name))
     return parsed.selectExpr(*exprs)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.functions import columns as C
+from tripweave.session import shared_root
 
 # A lookup broadcast to every task must stay far below executor memory.
 BROADCAST_ROW_LIMIT = 100_000
@@ -88,30 +89,27 @@ def skip_rows(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
     return df.orderBy(*sort_columns(order)).offset(n)
 
 
+def positions(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Rows with their ``position`` (from 1) in ``order`` (SQL order terms, a total order), sorted inside each partition.
+
+    The sorted rows are dealt to tasks by range and written once; each task's
+    row count, one number per task, tells where the next begins. No task ever
+    holds more than its own range.
+    """
+    shared_root(df.sparkSession)
+    local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    dealt = df.orderBy(*sort_columns(order)).select("*", F.spark_partition_id().alias("_part"), local.alias("_place")).checkpoint()
+    sizes = dealt.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    starts = sizes.selectExpr("_part", "sum(_rows) OVER (ORDER BY _part) - _rows AS _start")
+    return dealt.join(F.broadcast(starts), "_part").withColumn("position", F.expr("_start + _place + 1")).drop("_part", "_place", "_start")
+
+
 def slice_rows(df: DataFrame, order: Sequence[str], skip: int, take: int) -> DataFrame:
     """Rows at positions ``skip + 1`` .. ``skip + take`` in ``order`` (SQL order terms, a total order).
 
-    The rows are range-partitioned by the sort, each partition's size is counted (one number per partition reaches the
-    driver), and each partition keeps only the rows whose global position
-    falls in the slice, so no task ever holds more than its own partition.
+    For many slices of the same rows, store them with their positions instead.
     """
     if skip < 0 or take < 0:
         raise ValueError("skip and take must be >= 0")
-    terms = sort_columns(order)
-    cols = df.columns
-    tagged = (df.orderBy(*terms)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id() - (F.spark_partition_id().cast("bigint") * (1 << 33)))
-              .persist())
-    sizes = sorted((r._part, r.n) for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
-    starts, running = {}, 0
-    for part, n in sizes:
-        starts[part] = running
-        running += n
-    lo, hi = skip, skip + take
-    wanted = [(p, max(0, lo - s), min(n, hi - s)) for (p, n), s in ((pn, starts[pn[0]]) for pn in sizes)
-              if s < hi and s + n > lo]
-    if not wanted:
-        return df.limit(0)
-    cond = " OR ".join(f"(_part = {p} AND _pos >= {a} AND _pos < {b})" for p, a, b in wanted)
-    return tagged.filter(cond).orderBy("_part", "_pos").select(*cols)
+    inside = positions(df, order).filter(f"position > {int(skip)} AND position <= {int(skip + take)}")
+    return inside.orderBy("position").drop("position")

@@ -17,20 +17,24 @@ from pyspark.sql import functions as F
 from tripweave.functions import columns as C
 from tripweave.operators import reports as R
 from tripweave.operators.cleaning import clean_trips
+from tripweave.operators.relational import slice_rows
+from tripweave.plans.replay import replay_order
 from tripweave.plans.trips import ALL_TRIPS, LOAD_OPTIONS, raw_trips, trip_rows, typed
 from tripweave.services import BY_FLAG, GREEN, HVFHS, LEGACY_YELLOW_TABLE, YELLOW, Service
 from tripweave.session import path_exists, run_folder, table_path
 from tripweave.sources.files import parquet_files, scan_trips
-from tripweave.sources.warehouse import FACT_TABLES, Warehouse, WriteReport
+from tripweave.sources.warehouse import FACT_TABLES, REPORT_TABLES, Warehouse, WriteReport
 
 
-def load_service(spark: SparkSession, service: Service, source: str | Sequence[str], warehouse: Warehouse) -> WriteReport:
-    """Load raw trips of ``service`` from a folder (or files) into its fact table."""
+def load_service(spark: SparkSession, service: Service, source: str | Sequence[str], warehouse: Warehouse,
+                 load: str | None = None, layouts: Mapping[str, str] | None = None) -> WriteReport:
+    """Load raw trips of ``service`` from a folder (or files) into its fact table; repeating a named ``load`` adds nothing."""
     if isinstance(source, str):
         source = parquet_files(spark, source)
-    raw = scan_trips(spark, list(source), service.raw_schema, required=service.dropped)
+    raw = scan_trips(spark, list(source), service.raw_schema, service.dropped, layouts)
     cleaned = clean_trips(raw, service, **LOAD_OPTIONS[service.flag])
-    return warehouse.append_facts(cleaned, FACT_TABLES[service.flag])
+    warehouse.declare(service)
+    return warehouse.append_facts(cleaned, FACT_TABLES[service.flag], load)
 
 
 def load_yellow(spark: SparkSession, source: str | Sequence[str], warehouse: Warehouse) -> WriteReport:
@@ -61,7 +65,7 @@ def _loaded(spark: SparkSession, flag: str, sources: Sequence[str], job: str) ->
     wh = new_warehouse(spark, job)
     svc = BY_FLAG[flag]
     load_service(spark, svc, sources, wh)
-    return wh.facts(FACT_TABLES[flag], svc.clean_schema)
+    return wh.facts(FACT_TABLES[flag])
 
 
 def load_yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,22 +88,13 @@ def unify_yellow_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_trips(spark, yellow_sources(data_dir), YELLOW.raw_schema)
 
 
-def replay_order(schema) -> list[str]:
-    """Pickup first, then every other column in table order; ascending, nulls last (NaN sorts after numbers)."""
-    first = [YELLOW.pickup]
-    rest = [f.name for f in schema.fields if f.name != YELLOW.pickup]
-    return [f"{C.q(c)} ASC NULLS LAST" for c in first + rest]
-
-
 def replay_slice(spark: SparkSession, data_dir: str, skip: int = 1000, take: int = 500) -> DataFrame:
     """Raw yellow trips at positions skip+1 .. skip+take in the replay order, unchanged.
 
-    Slices for skip = 0, take, 2*take, ... together return every row once.
+    Slices for skip = 0, take, 2*take, ... together return every row once. To
+    read many slices, store the history once (``replay.History``).
     """
-    from tripweave.operators.relational import slice_rows
-
-    raw = raw_trips(spark, data_dir, YELLOW)
-    return slice_rows(raw, replay_order(YELLOW.raw_schema), skip, take)
+    return slice_rows(raw_trips(spark, data_dir, YELLOW), replay_order(YELLOW), skip, take)
 
 
 def month_predicate(pickup: str, year: int, month: int) -> str:
@@ -132,7 +127,7 @@ def reload_yellow_month(spark: SparkSession, data_dir: str, year: int = 2020, mo
     load_service(spark, YELLOW, source, wh)
     reload_month(spark, source, wh, year, month)
     reload_month(spark, source, wh, year, month)
-    facts = wh.facts(FACT_TABLES["y"], YELLOW.clean_schema)
+    facts = wh.facts(FACT_TABLES["y"])
     return facts.filter(f"year = {int(year)} AND month = {int(month)}")
 
 
@@ -147,12 +142,16 @@ def build_reports(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
         load_service(spark, YELLOW, [table_path(data_dir, YELLOW.table)], wh)
         load_service(spark, GREEN, [table_path(data_dir, GREEN.table)], wh)
         load_service(spark, HVFHS, [table_path(data_dir, HVFHS.table)], wh)
-    facts = {f: wh.facts(FACT_TABLES[f], BY_FLAG[f].clean_schema) for f in ALL_TRIPS}
-    wh.store_report(R.trips_by_hour(facts), "hour_flag_tab", replace)
-    wh.store_report(R.trips_by_weekday(facts), "day_tab", replace)
-    wh.store_report(R.trips_by_zone_year(facts), "pu_loc_year", replace)
-    wh.store_report(R.yearly_totals(facts), "PULocationID_year_cube", replace)
-    return R.monthly_fare_vs_overall(facts)
+    return R.monthly_fare_vs_overall(store_reports(wh, replace))
+
+
+def store_reports(warehouse: Warehouse, replace: bool = False) -> dict[str, DataFrame]:
+    """Store the four trip reports over all facts; returns the facts per service."""
+    facts = {f: warehouse.facts(FACT_TABLES[f]) for f in ALL_TRIPS}
+    reports = (R.trips_by_hour, R.trips_by_weekday, R.trips_by_zone_year, R.yearly_totals)
+    for report, table in zip(reports, REPORT_TABLES):
+        warehouse.store_report(report(facts), table, replace)
+    return facts
 
 
 # ---------------------------------------------------------------- daily zone summary

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tripweave.plans import (
-    demand, forhire, graphs, learning, loads, messaging, quality, reports, revenue, sketches, streams,
+    demand, fleet, forhire, graphs, learning, loads, messaging, quality, replay, reports, revenue, sketches, streams, upkeep,
 )
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -76,6 +76,17 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_bad_message_monitor": streams.stream_bad_message_monitor,
     "stream_trips_per_window": streams.stream_trips_per_window,
     "stream_zone_running_counts": streams.stream_zone_running_counts,
+    "stage_valid_trips": streams.stage_valid_trips,
+    "stage_keyed_trips": streams.stage_keyed_trips,
+    "stream_offset_ranges": streams.stream_offset_ranges,
+    "stream_promotion_audit": streams.stream_promotion_audit,
+    "refresh_warehouse": upkeep.refresh_warehouse,
+    "compact_fact_tables": upkeep.compact_fact_tables,
+    "undo_trip_load": upkeep.undo_trip_load,
+    "taxi_supply_at_requests": fleet.taxi_supply_at_requests,
+    "peak_trips_under_way": fleet.peak_trips_under_way,
+    "net_voided_fares": revenue.net_voided_fares,
+    "store_replay_history": replay.store_replay_history,
     "quarantine_bad_messages": messaging.quarantine_bad_messages,
     "duplicate_message_report": messaging.duplicate_message_report,
     "message_lag_report": messaging.message_lag_report,

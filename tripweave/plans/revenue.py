@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tripweave.functions import columns as C
 from tripweave.operators.relational import bounded_broadcast, top_per_group, with_share
-from tripweave.plans.trips import ALL_TRIPS, TAXI, report_trips, trip_rows, typed, zones
-from tripweave.services import PAYMENT_LABELS, RATE_LABELS
+from tripweave.plans.trips import ALL_TRIPS, TAXI, raw_trips, report_trips, trip_rows, typed, zones
+from tripweave.services import PAYMENT_LABELS, RATE_LABELS, YELLOW
+from tripweave.session import table_path
+from tripweave.sources.files import read_table
 
 
 
@@ -171,3 +173,30 @@ def longest_trips(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame
     top = top_per_group(rows, ["flag", "year"], order, k, salts=64)
     return typed(top, "flag string, year int, rank int, pickup timestamp_ntz, dropoff timestamp_ntz, PULocationID int, "
                       "DOLocationID int, distance_miles double, fare double")
+
+
+def net_of_reversals(rows: DataFrame) -> DataFrame:
+    """Trips, voided trips and fares per pickup year and month of ``rows`` (yellow trips and reversals together).
+
+    A reversal repeats a trip with the fare negated. Equal trips cannot be told
+    apart, so matching is a matter of counts: of m reversals and n trips that
+    agree, min(m, n) are voided. One aggregation does it, without a join.
+    """
+    fare = C.zero_if_missing("fare_amount")
+    counted = rows.selectExpr(
+        "VendorID", f"{C.q('tpep_pickup_datetime')} AS pickup", "tpep_dropoff_datetime", "PULocationID", "DOLocationID", "trip_distance",
+        f"abs({fare}) AS fare", f"{fare} < 0D AS reversal")
+    keys = [c for c in counted.columns if c != "reversal"]
+    groups = counted.groupBy(*keys).agg(F.expr("count_if(NOT reversal)").alias("trips"), F.expr("count_if(reversal)").alias("reversals"))
+    matched = groups.selectExpr("*", "CASE WHEN pickup IS NULL THEN 0L ELSE least(trips, reversals) END AS voided", f"{C.cents('fare')} AS cents")
+    return matched.groupBy(F.expr("coalesce(year(pickup), 0)").alias("year"), F.expr("coalesce(month(pickup), 0)").alias("month")).agg(
+        F.sum("trips").alias("trips"), F.sum("voided").alias("voided"), F.expr("sum(reversals - voided)").alias("unmatched"),
+        F.expr(C.from_cents("sum(cents * trips)")).alias("gross_fare"), F.expr(C.from_cents("sum(cents * (trips - voided))")).alias("net_fare"))
+
+
+def net_voided_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow fare revenue without the trips that a later reversal voided, which the loads keep."""
+    trips = raw_trips(spark, data_dir, YELLOW)
+    reversals = read_table(spark, table_path(data_dir, "yellow_reversals"), YELLOW.raw_schema)
+    return typed(net_of_reversals(trips.unionByName(reversals)),
+                 "year int, month int, trips bigint, voided bigint, unmatched bigint, gross_fare double, net_fare double")

@@ -1,36 +1,58 @@
-"""Streaming aggregates: malformed-message monitor, 15-minute trip windows, running zone counts.
-
-Each is a stateful streaming aggregation whose state is bounded by its keys
-(topic and arrival hour; service and pickup window; service and zone), not by
-the number of messages. Results are written with ``foreachBatch``: every
-micro-batch replaces the result table with the complete current result, so a
-batch replayed after a failure writes the same table again and a restart on
-the checkpoint neither loses nor double-counts messages.
+"""Running figures over message streams: malformed messages, 15-minute trip windows, zone counts.
+
+Each monitor is a small table with one row for each of its keys (topic and
+arrival hour; service and pickup window; service and zone). A micro-batch adds
+its own figures to the version before and writes the sum as a new version, so
+readers always find a complete result and a repeated micro-batch writes the
+same version again. No state is kept per message, and none is dropped for
+being late.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripweave.functions import columns as C
 from tripweave.functions.messages import is_malformed
 from tripweave.services import GREEN, YELLOW
+from tripweave.session import join
 from tripweave.sources.messages import distinct_messages
-from tripweave.streaming.jobs import StreamTarget, staged_trips, unique_name
+from tripweave.sources.versions import Versions
+from tripweave.streaming.batches import StreamTarget, start_batches
+from tripweave.streaming.jobs import staged_trips
+
+
+@dataclass(frozen=True)
+class Monitor:
+    """``count`` gives a batch of messages' figures; ``sums`` says how two rows of a key add up (SQL aggregates)."""
+
+    schema: str
+    keys: tuple[str, ...]
+    sums: Mapping[str, str]
+    count: Callable[[DataFrame], DataFrame]
 
+    def table(self, spark: SparkSession, path: str) -> Versions:
+        return Versions(spark, join(path, "figures"), self.schema)
 
-def start_complete(df: DataFrame, target: StreamTarget, name: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the complete result of a streaming aggregate in a Parquet table, replaced per micro-batch."""
-    path = target.path
+    def start(self, messages: DataFrame, target: StreamTarget, name: str, trigger: dict | None = None) -> StreamingQuery:
+        """Keep the figures of all messages so far."""
+        figures = self.table(messages.sparkSession, target.path)
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        def add(batch: DataFrame, number: int) -> None:
+            before = figures.read(number - 1 if number else None)
+            both = before.unionByName(self.count(batch).select(*before.columns))
+            figures.write(number, both.groupBy(*self.keys).agg(*(F.expr(e).alias(c) for c, e in self.sums.items())))
 
-    return (df.writeStream.outputMode("complete").foreachBatch(replace).queryName(unique_name(name))
-            .option("checkpointLocation", target.checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+        return start_batches(messages, target, add, name, trigger)
+
+    def current(self, spark: SparkSession, path: str) -> DataFrame:
+        figures = self.table(spark, path)
+        return figures.read(figures.latest())
 
 
 def bad_message_counts(messages: DataFrame) -> DataFrame:
@@ -51,11 +73,7 @@ def taxi_trips(messages: DataFrame) -> DataFrame:
 
 
 def trips_per_window(messages: DataFrame, minutes: int = 15) -> DataFrame:
-    """Taxi trips and fares per service and pickup window, however late a message arrives.
-
-    No watermark on pickup time: a trip counts in its window whenever it
-    arrives. State holds one row per service and window of the calendar.
-    """
+    """Taxi trips and fares per service and pickup window, however late a message arrives."""
     rows = taxi_trips(messages).filter("pickup IS NOT NULL").selectExpr(
         "flag", C.alias(C.floor_minutes("pickup", minutes), "window_start"), "fare_amount"
     )
@@ -69,3 +87,11 @@ def zone_running_counts(messages: DataFrame) -> DataFrame:
     return taxi_trips(messages).groupBy("flag", "PULocationID").agg(
         F.count(F.lit(1)).alias("trips"), F.max("pickup").alias("last_pickup")
     )
+
+
+BAD_MESSAGES = Monitor("topic string, arrival_hour timestamp, messages bigint, malformed bigint", ("topic", "arrival_hour"),
+                       {"messages": "sum(messages)", "malformed": "sum(malformed)"}, bad_message_counts)
+TRIP_WINDOWS = Monitor("flag string, window_start timestamp_ntz, trips bigint, fare_sum double", ("flag", "window_start"),
+                       {"trips": "sum(trips)", "fare_sum": C.exact_sum("fare_sum")}, trips_per_window)
+ZONE_COUNTS = Monitor("flag string, PULocationID int, trips bigint, last_pickup timestamp_ntz", ("flag", "PULocationID"),
+                      {"trips": "sum(trips)", "last_pickup": "max(last_pickup)"}, zone_running_counts)
