@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from tripweave.functions.messages import is_malformed
 from tripweave.plans import loads, streams
+from tripweave.plans.replay import replay_order
 from tripweave.plans.trips import trip_rows
-from tripweave.services import GREEN, YELLOW
+from tripweave.services import BY_FLAG, GREEN, YELLOW
 from tripweave.session import join
 from tripweave.sources.messages import MESSAGE_ID
 from tripweave.sources.warehouse import Warehouse
@@ -65,7 +66,7 @@ def test_promote_twice_adds_nothing(spark, sf001, scratch):
     wh = Warehouse(spark, join(scratch, "warehouse"))
     first = streams.promote(spark, staging, wh, join(scratch, "_cp"))
     second = streams.promote(spark, staging, wh, join(scratch, "_cp"))
-    staged = sum(spark.read.parquet(p).count() for p in staging.values())
+    staged = sum(read_staged(spark, BY_FLAG[f], p).count() for f, p in staging.items())
     assert sum(r.promoted for r in first.collect()) == staged
     assert second.count() == 0
     facts = wh.facts("yellow", YELLOW.clean_schema).count() + wh.facts("green", GREEN.clean_schema).count()
@@ -80,7 +81,7 @@ def test_second_staging_folder_is_promoted_too(spark, sf001, scratch):
         streams.run_trip_streams(spark, sf001, root)
         staged = {"g": join(root, "green_tab")}
         promoted = streams.promote(spark, staged, wh, join(root, "_cp"))
-        rows += spark.read.parquet(staged["g"]).count()
+        rows += read_staged(spark, GREEN, staged["g"]).count()
         assert sum(r.promoted for r in promoted.collect()) > 0
         assert wh.facts("green", GREEN.clean_schema).count() == rows
 
@@ -155,7 +156,7 @@ def test_replay_slices_cover_every_row_once(spark, sf0001):
     from tripweave.plans.trips import raw_trips
 
     raw = raw_trips(spark, sf0001, YELLOW)
-    order = loads.replay_order(YELLOW.raw_schema)
+    order = replay_order(YELLOW)
     n = raw.count()
     take = 700
     pieces = [loads.replay_slice(spark, sf0001, skip, take) for skip in range(0, n, take)]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.functions import columns as C
-from tripweave.operators.relational import positions
+from tripweave.operators.relational import positions, sort_columns
 from tripweave.plans.trips import TAXI, raw_trips, typed
 from tripweave.services import BY_FLAG, Service
 from tripweave.session import join, path_exists, run_folder
