@@ -124,7 +124,7 @@ def avg_speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rows = moving.selectExpr(
         "flag", "hour(pickup) AS hour", C.alias(C.km_unrounded("distance"), "km"),
-        C.alias(C.seconds_between("pickup", "dropoff"), "seconds"),
+        C.alias(C.exact_seconds_between("pickup", "dropoff"), "seconds"),
     )
     out = rows.groupBy("flag", "hour").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("km").alias("km"), F.sum("seconds").alias("seconds")

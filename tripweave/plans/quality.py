@@ -129,7 +129,7 @@ def implausible_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         "pickup IS NOT NULL AND dropoff IS NOT NULL"
     )
     rows = trips.selectExpr(
-        "flag", "year(pickup) AS year", C.alias(C.seconds_between("pickup", "dropoff"), "d"),
+        "flag", "year(pickup) AS year", C.alias(C.exact_seconds_between("pickup", "dropoff"), "d"),
         f"CASE WHEN {C.present('distance')} THEN {C.km_unrounded('distance')} END AS km",
     )
     wide = rows.groupBy("flag", "year").agg(

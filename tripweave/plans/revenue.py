@@ -30,7 +30,7 @@ def with_borough(spark: SparkSession, data_dir: str, trips: DataFrame) -> DataFr
     )
     joined = trips.join(lookup, F.expr("PULocationID = zone_id"), "left")
     keep = [c for c in trips.columns]
-    return joined.selectExpr(*[C.q(c) for c in keep], "coalesce(trim(zone_borough), 'Unknown') AS borough")
+    return joined.selectExpr(*[C.q(c) for c in keep], f"coalesce({C.strip_space('zone_borough')}, 'Unknown') AS borough")
 
 
 def borough_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
 -- Weighted mean trips of the same weekday-hour over all weeks, each weighing 0.8 times the next, for each hour of the week after the data ends.
-WITH t AS (
+WITH kept AS (
     SELECT * FROM (SELECT 'y' AS flag, tpep_pickup_datetime AS pickup, PULocationID AS pu, DOLocationID AS dz, fare_amount AS fare FROM yellow_trips
     UNION ALL SELECT 'g', lpep_pickup_datetime, PULocationID, DOLocationID, fare_amount FROM green_trips
     UNION ALL SELECT 'other', pickup_datetime, PULocationID, DOLocationID, base_passenger_fare FROM hvfhs_trips)
-    WHERE COALESCE(CASE WHEN isnan(CAST(CAST(fare AS VARCHAR) AS DOUBLE)) THEN 0 ELSE fare END, 0) >= 0 AND pickup >= TIMESTAMP '2019-01-01 00:00:00' AND pickup < TIMESTAMP '2024-01-01 00:00:00'
+    WHERE COALESCE(CASE WHEN isnan(CAST(CAST(fare AS VARCHAR) AS DOUBLE)) THEN 0 ELSE fare END, 0) >= 0 AND pickup IS NOT NULL
+), busy AS (
+    SELECT date_trunc('month', pickup) AS month FROM kept GROUP BY 1 QUALIFY COUNT(*) >= 0.1 * MAX(COUNT(*)) OVER ()
+), t AS (
+    SELECT * FROM kept WHERE date_trunc('month', pickup) BETWEEN (SELECT MIN(month) FROM busy) AND (SELECT MAX(month) FROM busy)
 ), e AS (
     SELECT date_trunc('hour', MAX(pickup)) + INTERVAL 1 HOUR AS end_hour, MIN(pickup) AS first_pickup FROM t
 ), w AS (
