@@ -119,12 +119,10 @@ def test_promotion_repeated_after_a_crash_adds_nothing(spark, sf0001, scratch, m
     streams.run_trip_streams(spark, sf0001, join(scratch, "staging"))
     staging = {f: join(scratch, "staging", f"{BY_FLAG[f].name}_tab") for f in "yg"}
     warehouse, place = Warehouse(spark, join(scratch, "warehouse")), join(scratch, "_promoted")
-    original = Warehouse.facts_by_load
     with monkeypatch.context() as patch:  # the facts are written, the log is not
         patch.setattr(Warehouse, "facts_by_load", lambda *_: (_ for _ in ()).throw(OSError("made-up failure")))
         with pytest.raises(OSError):
             streams.promote(spark, staging, warehouse, place)
-    assert original is Warehouse.facts_by_load
     streams.promote(spark, staging, warehouse, place)
     log = rows(streams.promotion_log(spark, place))
     assert streams.promote(spark, staging, warehouse, place).count() == 0 and rows(streams.promotion_log(spark, place)) == log

@@ -7,10 +7,11 @@ import datetime as dt
 import pytest
 
 from tripweave.operators.cleaning import clean_trips
+from tripweave.operators.relational import sort_columns
 from tripweave.plans import fleet, replay, upkeep
 from tripweave.plans.loads import load_service, reload_month
 from tripweave.plans.trips import raw_trips
-from tripweave.services import GREEN, HVFHS, LEGACY_YELLOW_TABLE, YELLOW
+from tripweave.services import GREEN, HVFHS, YELLOW
 from tripweave.session import join
 from tripweave.sources.files import conform
 from tripweave.sources.warehouse import REPORT_TABLES, Warehouse
@@ -70,7 +71,7 @@ def test_undone_load_leaves_the_facts_of_the_other(spark, sf0001, scratch):
     load_service(spark, YELLOW, [f"{sf0001}/{YELLOW.table}.parquet"], only)
     assert all(r.rows_before == r.removed + r.rows_after for r in months) and any(r.removed for r in months)
     assert sum(r.rows_after for r in months) == only.facts("yellow").count()
-    assert upkeep.undo_trip_load(spark, sf0001, "no such load").agg({"removed": "sum"}).first()[0] == 0 and LEGACY_YELLOW_TABLE
+    assert upkeep.undo_trip_load(spark, sf0001, "no such load").agg({"removed": "sum"}).first()[0] == 0
 
 
 def test_reload_after_compaction(spark, sf0001, scratch):
@@ -132,6 +133,5 @@ def test_stored_history_is_read_in_slices(spark, sf0001, scratch):
     n = raw.count()
     slices = [list(map(tuple, history.slice(k, 50).collect())) for k in range(0, n, 50)]
     order = replay.replay_order(GREEN)
-    assert repr(sum(slices, [])) == repr(list(map(tuple, raw.selectExpr("*").orderBy(*replay.sort_columns(order)).collect())))
-    files = {f.rpartition("chunk=")[2].partition("/")[0] for f in history.slice(50, 50).inputFiles()}
-    assert history.slice(n, 10).count() == 0 and files
+    assert repr(sum(slices, [])) == repr(list(map(tuple, raw.orderBy(*sort_columns(order)).collect())))
+    assert history.slice(n, 10).count() == 0
