@@ -125,6 +125,34 @@ def test_trips_over_midnight_and_over_several_days(spark):
     assert rows(fleet.under_way(table)) == sorted(want, key=repr)
 
 
+def most_pairs(times, seconds):
+    """The most pairs of times at most ``seconds`` apart, by trying every partner of the first."""
+    if len(times) < 2:
+        return 0
+    first, rest = times[0], times[1:]
+    shared = [1 + most_pairs(rest[:k] + rest[k + 1:], seconds) for k, t in enumerate(rest) if abs((t - first).total_seconds()) <= seconds]
+    return max([most_pairs(rest, seconds), *shared])
+
+
+def test_runs_give_the_most_pairs(spark):
+    """Runs over midnight, over an empty day, with equal times and with gaps of exactly the limit."""
+    found = {1: [at(1, 23, 50), at(1, 23, 55), at(1, 23, 59), at(2, 0, 4), at(2, 0, 9, 1), at(2, 0, 9, 1), at(2, 0, 14)],
+             2: [at(1, 12), at(3, 12), at(3, 12, 5), at(3, 12, 10), at(3, 12, 15, 1)],
+             3: [at(5, 23, 58), at(6, 0, 1)], 4: [at(7)] * 5}
+    moments = spark.createDataFrame([(z, t, times.count(t)) for z, times in found.items() for t in sorted(set(times))], "zone int, at timestamp_ntz, trips long")
+    pairs = dict.fromkeys(found, 0)
+    for r in fleet.runs(moments, ["zone"], 300).collect():
+        pairs[r.zone] += r.trips // 2
+    assert pairs == {z: most_pairs(times, 300) for z, times in found.items()}
+
+
+def test_runs_go_on_over_whole_days(spark):
+    times = [at(1) + dt.timedelta(minutes=200 * k) for k in range(25)]
+    moments = spark.createDataFrame([(1, t, 1) for t in times], "zone int, at timestamp_ntz, trips long")
+    assert [r.trips for r in fleet.runs(moments, ["zone"], 200 * 60).collect()] == [25]
+    assert [r.trips for r in fleet.runs(moments, ["zone"], 200 * 60 - 1).collect()] == [1] * 25
+
+
 def test_stored_history_is_read_in_slices(spark, sf0001, scratch):
     raw = raw_trips(spark, sf0001, GREEN)
     history = replay.History(spark, scratch, GREEN, chunk_rows=60)

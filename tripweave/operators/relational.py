@@ -30,6 +30,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
+def row_identity(columns: Sequence[str]) -> str:
+    """128 bits that stand for a whole row, as expression text: equal for rows that are equal in every column.
+
+    Null equals null and NaN equals NaN. Finding repeated rows by them shuffles
+    16 bytes for each instead of all its columns.
+    """
+    # Hashes skip nulls, so each value comes with a note on whether it is there.
+    values = ", ".join(f"{C.q(c)}, isnull({C.q(c)})" for c in columns)
+    return f"struct(xxhash64({values}) AS high, xxhash64(1, {values}) AS low)"
+
+
 def with_share(df: DataFrame, count: str, by: Sequence[str], name: str = "share") -> DataFrame:
     """Add ``count`` divided by its total within ``by``.
 

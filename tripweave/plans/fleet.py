@@ -1,4 +1,4 @@
-"""How many taxis are needed where: trips under way at once, and taxis free when riders ask for a trip."""
+"""How many taxis are needed where: trips under way at once, taxis free when riders ask for a trip, and rides that could be shared."""
 
 from __future__ import annotations
 
@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.functions import columns as C
-from tripweave.plans.trips import ALL_TRIPS, TAXI, trip_rows, typed
-from tripweave.services import HVFHS
+from tripweave.operators.relational import row_identity
+from tripweave.plans.trips import ALL_TRIPS, TAXI, raw_trips, stack, trip_rows, typed
+from tripweave.services import BY_FLAG, HVFHS
 
 UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
+# Zone ids that stand for an unknown place.
+UNKNOWN_ZONES = (264, 265)
+
 
 def latest_before(events: DataFrame, keys: list[str]) -> DataFrame:
     """Requests with ``latest``, the latest supply time at or before each (null if there is none).
@@ -71,3 +75,48 @@ def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
     out = under_way(trips).groupBy("flag", F.to_date("at").alias("pickup_date")).agg(
         F.sum("started").alias("started"), F.max("under_way").alias("peak_trips"), F.expr("min_by(at, struct(-under_way, at))").alias("peak_at"))
     return typed(out, "flag string, pickup_date date, started bigint, peak_trips bigint, peak_at timestamp_ntz")
+
+
+def runs(moments: DataFrame, keys: list[str], seconds: int) -> DataFrame:
+    """Runs of ``moments`` (``keys``, a time ``at``, a count ``trips``) without a gap of over ``seconds``; returns each run's ``trips``.
+
+    Times are ordered inside each key's day only. A small table tells every day
+    when the one before it ended, so a run may go on over midnight; what a day
+    adds to such a run joins it afterwards. That last step handles pieces of
+    runs, whose number is bounded by the time span and not by the trips.
+    """
+    own = ", ".join(keys)
+    dated = moments.selectExpr(*keys, "at", "trips", "to_date(at) AS day")
+    days = dated.groupBy(*keys, "day").agg(F.max("at").alias("last"))
+    carried = days.selectExpr(*keys, f"lag(last) OVER (PARTITION BY {own} ORDER BY day) AS at", "0L AS trips", "day").filter("at IS NOT NULL")
+    in_day = f"PARTITION BY {own}, day ORDER BY at"
+    spaced = dated.unionByName(carried).selectExpr("*", f"lag(at) OVER ({in_day}) AS previous")
+    begun = spaced.filter("trips > 0").selectExpr(
+        "*", f"CASE WHEN previous IS NULL OR at - previous > make_dt_interval(0, 0, 0, {int(seconds)}) THEN at END AS begins")
+    pieces = (begun.selectExpr(*keys, "day", "trips", f"max(begins) OVER ({in_day} {UP_TO_HERE}) AS run")
+              .groupBy(*keys, "day", "run").agg(F.sum("trips").alias("trips")))
+    # A piece without a start of its own comes first in its day.
+    whole = pieces.selectExpr(*keys, "trips", f"max(run) OVER (PARTITION BY {own} ORDER BY day, run NULLS FIRST {UP_TO_HERE}) AS run")
+    return whole.groupBy(*keys, "run").agg(F.sum("trips").alias("trips"))
+
+
+def poolable_trips(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
+    """How many rides could have been shared, per service and pickup zone: trips between the same zones that began within ``minutes``.
+
+    Each trip shares with one other at most. In a run of trips that follow each
+    other closely, neighbours pair up, so a run of n trips gives n / 2 pairs,
+    rounded down, and no choice of pairs gives more. Rows equal in every column
+    are one trip recorded twice.
+    """
+    parts = []
+    for flag in ALL_TRIPS:
+        svc = BY_FLAG[flag]
+        kept = raw_trips(spark, data_dir, svc).filter(f"{C.fare_kept(svc.fare)} AND {svc.pickup} IS NOT NULL")
+        parts.append(kept.selectExpr(f"'{flag}' AS flag", "PULocationID", "DOLocationID", f"{svc.pickup} AS at", f"{row_identity(svc.raw_columns)} AS row"))
+    keys = ["flag", "PULocationID", "DOLocationID"]
+    moments = stack(parts).distinct().groupBy(*keys, "at").agg(F.count(F.lit(1)).alias("trips"))
+    known = " AND ".join(f"{zone} NOT IN {UNKNOWN_ZONES}" for zone in keys[1:])
+    out = runs(moments, keys, minutes * 60).groupBy("flag", "PULocationID").agg(
+        F.expr("sum(trips)").alias("trips"), F.expr(f"sum(CASE WHEN {known} THEN trips DIV 2 ELSE 0L END)").alias("pooled_pairs"))
+    return typed(out.selectExpr("*", "pooled_pairs / trips AS saved_share"),
+                 "flag string, PULocationID int, trips bigint, pooled_pairs bigint, saved_share double")

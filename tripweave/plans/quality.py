@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripweave.functions import columns as C
+from tripweave.operators.relational import row_identity
 from tripweave.plans.trips import ALL_TRIPS, raw_trips, stack, trip_rows, typed
 from tripweave.services import BY_FLAG, LEGACY_YELLOW_TABLE
 from tripweave.session import table_path
@@ -75,11 +76,11 @@ def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_summary(df: DataFrame, table: str) -> DataFrame:
     """Exact repeats in one table: rows, distinct rows, repeated groups, extra copies, largest group.
 
-    Grouping by every column treats null as equal to null and NaN as equal to
-    NaN. Spark combines copies map-side before the shuffle, so one row with
-    millions of copies travels as one partial count per task.
+    Rows are grouped by 128 bits of all their columns, in which null equals
+    null and NaN equals NaN. Spark combines copies map-side before the shuffle,
+    so one row with millions of copies travels as one partial count per task.
     """
-    groups = df.groupBy(*[F.col(C.q(c)) for c in df.columns]).agg(F.count(F.lit(1)).alias("copies"))
+    groups = df.selectExpr(f"{row_identity(df.columns)} AS row").groupBy("row").agg(F.count(F.lit(1)).alias("copies"))
     return groups.agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
         F.expr("count_if(copies > 1)").alias("repeated_groups"), F.max("copies").alias("max_copies"),

@@ -85,6 +85,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "undo_trip_load": upkeep.undo_trip_load,
     "taxi_supply_at_requests": fleet.taxi_supply_at_requests,
     "peak_trips_under_way": fleet.peak_trips_under_way,
+    "poolable_trips": fleet.poolable_trips,
     "net_voided_fares": revenue.net_voided_fares,
     "store_replay_history": replay.store_replay_history,
     "quarantine_bad_messages": messaging.quarantine_bad_messages,
