@@ -5,16 +5,18 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tripweave.operators.cleaning import clean_trips
 from tripweave.operators.relational import sort_columns
-from tripweave.plans import fleet, replay, upkeep
+from tripweave.plans import fleet, replay, star, upkeep
 from tripweave.plans.loads import load_service, reload_month
 from tripweave.plans.trips import raw_trips
 from tripweave.services import GREEN, HVFHS, YELLOW
-from tripweave.session import join
+from tripweave.session import folder_names, join
 from tripweave.sources.files import conform
-from tripweave.sources.warehouse import REPORT_TABLES, Warehouse
+from tripweave.sources.versions import Versions
+from tripweave.sources.warehouse import REPORT_TABLES, STAR_FACTS, Warehouse
 
 
 def rows(df):
@@ -104,6 +106,37 @@ def test_wall_clock_of_the_repeated_autumn_hour(spark):
     assert found == [dt.datetime(2020, 11, 1, hour, 30) for hour in (5, 6, 7)]
 
 
+def test_star_schema_is_built_once_and_refers_to_one_member_each(spark, odd, scratch):
+    first = rows(star.build_star_schema(spark, odd, scratch))
+    schema = star.StarSchema(spark, scratch)
+    files = {t: folder_names(spark, join(scratch, t)) for t in star.DIMENSIONS}
+    assert rows(star.build_star_schema(spark, odd, scratch)) == first
+    assert {t: folder_names(spark, join(scratch, t)) for t in star.DIMENSIONS} == files
+    facts = schema.facts()
+    n = facts.count()
+    for column, table in star.REFERENCES.values():
+        dimension = schema.dimension(table)
+        key = dimension.columns[0]
+        assert dimension.count() == dimension.select(key).distinct().count() == dimension.select("member").distinct().count()
+        assert facts.join(dimension.select(dimension[key].alias("_key")), facts[column].eqNullSafe(F.col("_key"))).count() == n
+
+
+def test_star_schema_takes_new_files_and_survives_a_stop(spark, sf0001, scratch, monkeypatch):
+    schema, green, high = star.StarSchema(spark, scratch), [f"{sf0001}/{GREEN.table}.parquet"], [f"{sf0001}/{HVFHS.table}.parquet"]
+    assert schema.load(GREEN, green) == 1 and schema.load(GREEN, green) == 0
+    before = schema.facts().count()
+    with monkeypatch.context() as patch:  # stops after the trips are written, before their files count as loaded
+        write = Versions.write
+        patch.setattr(Versions, "write", lambda v, *a: pytest.fail("made-up stop") if v.path.endswith("log") else write(v, *a))
+        with pytest.raises(pytest.fail.Exception):
+            schema.load(HVFHS, high)
+    after = schema.facts().count()
+    assert schema.load(HVFHS, high) == 1 and schema.facts().count() == after > before
+    kept = rows(schema.facts())
+    schema.warehouse.compact(STAR_FACTS)
+    assert rows(schema.facts()) == kept
+
+
 def at(day, hour=0, minute=0, second=0):
     return dt.datetime(2023, 1, day, hour, minute, second)
 

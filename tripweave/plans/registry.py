@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tripweave.plans import (
-    demand, fleet, forhire, graphs, learning, loads, messaging, quality, replay, reports, revenue, sketches, streams, upkeep,
+    demand, fleet, forhire, graphs, learning, loads, messaging, quality, replay, reports, revenue, sketches, star, streams, upkeep,
 )
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -83,6 +83,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "refresh_warehouse": upkeep.refresh_warehouse,
     "compact_fact_tables": upkeep.compact_fact_tables,
     "undo_trip_load": upkeep.undo_trip_load,
+    "build_star_schema": star.build_star_schema,
     "taxi_supply_at_requests": fleet.taxi_supply_at_requests,
     "peak_trips_under_way": fleet.peak_trips_under_way,
     "poolable_trips": fleet.poolable_trips,

@@ -286,3 +286,19 @@ def service(name_or_flag: str) -> Service:
     if name_or_flag in BY_FLAG:
         return BY_FLAG[name_or_flag]
     raise KeyError(f"unknown service {name_or_flag!r}; expected one of {sorted(SERVICES)}")
+
+# Columns of the fact table that all services share: keys into the date, zone,
+# payment and rate dimensions, then the trip's times and measures.
+STAR_SCHEMA = _schema(
+    ("flag", _S),
+    ("date_key", _I),
+    ("pickup_zone", _I),
+    ("dropoff_zone", _I),
+    ("payment_type", _S),
+    ("rate_code", _S),
+    ("pickup", _TS),
+    ("dropoff", _TS),
+    *((m, _D) for m in MEASURES),
+    ("year", _I),
+    ("month", _I),
+)
