@@ -27,6 +27,8 @@ from tripweave.llm.text import documents
 PROFILE_LENGTH = 400
 MOST_LANGUAGES = 1000  # profiles are held by every task; more than this is an error, not cut off
 UNKNOWN = "und"
+# Characters expanded to numbers at a time, so that very long texts need little memory.
+STEP = 1 << 20
 
 
 @cache
@@ -36,16 +38,27 @@ def letters() -> np.ndarray:
 
 
 def trigrams(text: str) -> np.ndarray:
-    """All trigrams of a text, each packed into one number; blanks are zero."""
-    codes = np.frombuffer(f" {text} ".lower().encode("utf-32-le", "replace"), "<u4").astype(np.int64)
+    """Trigrams around every letter of a lower-case text but its first and last character, each packed into one number; blanks are zero."""
+    codes = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4").astype(np.int64)
     codes *= letters()[codes]
     middle = codes[1:-1]
     return (codes[:-2] << 42 | middle << 21 | codes[2:])[middle > 0]
 
 
+def trigram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A text's different trigrams in ascending order, and how often each occurs."""
+    text = f" {text} ".lower()
+    grams, counts = np.unique(trigrams(text[:STEP + 2]), return_counts=True)
+    for k in range(STEP, len(text) - 2, STEP):
+        more, times = np.unique(trigrams(text[k:k + STEP + 2]), return_counts=True)
+        grams, place = np.unique(np.concatenate([grams, more]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([counts, times]), len(grams)).astype(np.int64)
+    return grams, counts
+
+
 def ranked(text: str, length: int = PROFILE_LENGTH) -> np.ndarray:
     """A text's most frequent trigrams in order; equally frequent ones by their letters."""
-    grams, counts = np.unique(trigrams(text), return_counts=True)
+    grams, counts = trigram_counts(text)
     return grams[np.argsort(-counts, kind="stable")[:length]]
 
 
@@ -65,7 +78,7 @@ def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _counted(texts: dict[str, list[str]]) -> Iterator[pa.RecordBatch]:
     for lang, own in texts.items():
-        grams, counts = np.unique(trigrams(" ".join(own)), return_counts=True)
+        grams, counts = trigram_counts(" ".join(own))
         yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(counts, pa.int64())],
                                          names=["lang", "gram", "n"])
 
