@@ -87,6 +87,19 @@ def test_cuts_leave_the_ids_unchanged(text):
     assert ids == REFERENCE.encode(text, add_special_tokens=False).ids
 
 
+def test_long_fragments_are_cut_without_changing_ids(monkeypatch):
+    random = np.random.default_rng(8)
+    letters = [*"etaoin'srl',.!#=1234", "é", "ß", "я", "ж", "日", "本", "語", "ก", "ั", "😀", "\u0301", "\u3000", "\xa0", "\u2009", "'re", "'s", " "]
+    texts = ["".join(random.choice(letters, random.integers(2, 400))) for _ in range(3000)]
+    for stretch in (1, 16, bpe.LONG_FRAGMENT):
+        monkeypatch.setattr(bpe, "LONG_FRAGMENT", stretch)
+        own = bpe.Vocabulary(Path(bpe.default_vocabulary()).read_bytes())
+        for text in texts:
+            assert np.frombuffer(own.encode(text.encode()), "u4").tolist() == REFERENCE.encode(text, add_special_tokens=False).ids
+    joined = bpe.joined_pairs(own.ids_of.__self__.ranks)
+    assert max(np.diff([0, *bpe.certain_cuts("日本語ก".encode() * 5000, joined)])) < 3 * bpe.LONG_FRAGMENT
+
+
 def plain_fingerprint(text):
     own = (text or "").encode().lower().split()
     runs = list(zip(own, own[1:], own[2:])) or ([own] if own else [])

@@ -4,15 +4,16 @@ All documents' ids form one long stream, cut into sequences of equal length.
 A keyed permutation gives every sequence its place in training order: a
 Feistel network over the next even number of bits, walked on while it lands
 outside the range, so each sequence gets one slot and none is left empty.
-Slots are dealt to shards in ranges; each task sorts its pieces and writes
-whole shard files in which sequence ``s`` starts at ``s * length * width``
-bytes. A reader can therefore start at any slot and read on in order.
+Slots are dealt to shards in ranges; each task sorts its pieces, joins them to
+whole sequences and writes one shard file, in which every sequence is followed
+by a zero id and so starts at a multiple of ``stride`` bytes. A reader can
+therefore start at any slot and read on in order.
 
 Ids are written once in the order in which the documents are read, each with
 its place within its task. Running totals over the tasks, one row each, then
-place every document on the stream, so only the cut pieces are shuffled. Shard
-files are written under a temporary name and moved into place, so a task that
-runs twice leaves the same file. The same input read in the same splits gives
+place every document on the stream, so only the cut pieces are shuffled. Spark's
+own writer stores the shards: on any file system that it can write, and once
+each, also when a task runs twice. The same input read in the same splits gives
 the same order.
 
 Null and empty texts give one end mark. The last sequence is filled with end marks.
@@ -20,7 +21,6 @@ Null and empty texts give one end mark. The last sequence is filled with end mar
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -39,6 +39,7 @@ from tripweave.session import join, run_folder
 ROUNDS = 4
 END_OF_TEXT = "<|endoftext|>"
 ID_WIDTH = 2
+SHARDS = "shards"  # the folder of shard files
 # Pieces are compressed for the shuffle: its own codec gains little on token ids. Higher levels gain nothing more.
 PACKING, PIECE_LEVEL, STAGED_LEVEL = "zstd", 5, 7
 
@@ -57,7 +58,8 @@ class Layout(NamedTuple):
 
     @property
     def stride(self) -> int:
-        return self.length * self.width
+        """Bytes from one sequence to the next: its ids and the zero id after it."""
+        return (self.length + 1) * self.width
 
     @property
     def shards(self) -> int:
@@ -111,16 +113,29 @@ def on_stream(staged: DataFrame) -> DataFrame:
     return staged.join(bounded_broadcast(starts), "part").selectExpr("doc_id", "ids", "n_ids", "part_start + ahead AS start")
 
 
+def pieces(staged: DataFrame, length: int, width: int = 0) -> DataFrame:
+    """What every document adds to each sequence it touches: ids ``first_id`` and on, ``n_ids`` of them, from place ``at``.
+
+    With the ``width`` of an id, ``piece`` holds the ids themselves.
+    """
+    first, size = f"greatest(s * {length} - start, 0)", f"least((s + 1) * {length}, start + total) - greatest(s * {length}, start)"
+    fields = f"s AS sequence, {first} AS first_id, greatest(start - s * {length}, 0) AS at, {size} AS n_ids"
+    if width:
+        fields += f", substring(ids, CAST({first} * {width} + 1 AS INT), CAST(({size}) * {width} AS INT)) AS piece"
+    # A document is cut into all its pieces at once; exploding first would copy it for every piece.
+    cut = f"transform(sequence(start DIV {length}, (start + total - 1) DIV {length}), s -> struct({fields}))"
+    return on_stream(staged).filter("n_ids > 0").withColumnRenamed("n_ids", "total").selectExpr("doc_id", f"inline({cut})")
+
+
 def write_shards(docs: DataFrame, ids: str, folder: str, key: int = 42, **layout) -> tuple[DataFrame, Layout]:
     """Write all documents' ids as shards under ``folder``.
 
     ``ids`` is a SQL expression for a document's ids, packed little-endian and
-    ended by an end mark. Returns where every piece of a document went, one
+    ended by an end mark. Returns where every piece of a document lies, one
     row each (``doc_id``, ``first_id``, ``n_ids``, ``slot``, ``at``, ``shard``),
     and the layout that readers need. The ids also stay under ``ids`` in
     document order, so another training order needs no second encoding.
     """
-    spark = docs.sparkSession
     width = layout.get("width", 1)
     staged = stage_ids(docs, ids, join(folder, "ids"), width)
     total = staged.agg(F.sum("n_ids").alias("n")).first().n or 0
@@ -130,83 +145,63 @@ def write_shards(docs: DataFrame, ids: str, folder: str, key: int = 42, **layout
     def slots(sequence: pa.Array) -> pa.Array:
         return pa.array(permute(sequence.to_numpy(zero_copy_only=False), shape.sequences, key))
 
-    def squeeze(pieces: pa.Array) -> pa.Array:
+    def squeeze(parts: pa.Array) -> pa.Array:
         codec = pa.Codec(PACKING, PIECE_LEVEL)
-        return pa.array([codec.compress(p.as_buffer(), asbytes=True) for p in pieces], pa.binary())
+        return pa.array([codec.compress(p.as_buffer(), asbytes=True) for p in parts], pa.binary())
 
-    # A document is cut into all its pieces at once; exploding first would copy it for every piece.
-    cut = f"""transform(sequence(start DIV {length}, (start + n_ids - 1) DIV {length}), s -> struct(
-        s AS sequence, greatest(s * {length} - start, 0) AS first_id, greatest(start - s * {length}, 0) AS at,
-        substring(ids, CAST(greatest(s * {length} - start, 0) * {width} + 1 AS INT),
-                  CAST(({length} - greatest(start - s * {length}, 0)) * {width} AS INT)) AS piece))"""
-    pieces = on_stream(staged).filter("n_ids > 0").selectExpr("doc_id", f"inline({cut})")
-    placed = pieces.select("*", F.arrow_udf(slots, "bigint")("sequence").alias("slot"), F.arrow_udf(squeeze, "binary")("piece").alias("packed")).selectExpr(
-        "doc_id", "first_id", f"CAST(octet_length(piece) DIV {width} AS BIGINT) AS n_ids", "slot", "at",
-        f"CAST(slot DIV {shape.per_shard} AS INT) AS shard", "packed")
+    slot, shard = F.arrow_udf(slots, "bigint")("sequence").alias("slot"), f"CAST(slot DIV {shape.per_shard} AS INT) AS shard"
+    packed = F.arrow_udf(squeeze, "binary")("piece").alias("packed")
+    placed = pieces(staged, length, width).select("at", "n_ids", slot, packed).selectExpr("*", shard)
     ordered = placed.repartitionById(max(1, shape.shards), F.col("shard")).sortWithinPartitions("slot", "at")
-    schema = "doc_id bigint, first_id bigint, n_ids bigint, slot bigint, at bigint, shard int"
-    written = ordered.mapInArrow(shard_writer(folder, shape), schema)
-    index = join(folder, "index.parquet")
-    written.write.option("compression", PACKING).parquet(index)
-    return spark.read.parquet(index), shape
-
+    # A string column takes any bytes, and the text writer stores them as they are.
+    whole = ordered.select("slot", "n_ids", "packed").mapInArrow(joined(shape), "ids binary").selectExpr("CAST(ids AS STRING) AS ids")
+    whole.write.options(lineSep="\0" * width, compression="none").text(join(folder, SHARDS))
+    return pieces(staged, length).select("doc_id", "first_id", "n_ids", slot, "at").selectExpr("*", shard), shape
 
-def shard_path(folder: str, shard: int) -> str:
-    return join(folder, f"shard-{shard:08d}.bin")
 
+def joined(shape: Layout):
+    """Joins pieces that arrive in order to whole sequences; the stream's last one is filled with end marks."""
 
-class ShardFile:
-    """One shard being written; it appears under its own name when it is complete."""
+    def filled(sequence: bytearray) -> bytes:
+        return bytes(sequence + shape.end * ((shape.length * shape.width - len(sequence)) // len(shape.end)))
 
-    def __init__(self, folder: str, shard: int, shape: Layout):
-        self.store, self.path = fs.FileSystem.from_uri(shard_path(folder, shard))
-        self.draft = f"{self.path}.{uuid.uuid4().hex}"
-        self.out, self.shape, self.size = self.store.open_output_stream(self.draft), shape, 0
+    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, sequence = None, bytearray()
+        for batch in batches:
+            done = []
+            for slot, size, piece in zip(batch["slot"].to_pylist(), batch["n_ids"].to_pylist(), batch["packed"]):
+                if slot != now:
+                    if now is not None:
+                        done.append(filled(sequence))
+                    now, sequence = slot, bytearray()
+                sequence += pa.decompress(piece.as_buffer(), size * shape.width, codec=PACKING, asbytes=True)
+            yield pa.RecordBatch.from_arrays([pa.array(done, pa.binary())], names=["ids"])
+        if now is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([filled(sequence)], pa.binary())], names=["ids"])
 
-    def add(self, piece: bytes) -> None:
-        self.out.write(piece)
-        self.size += len(piece)
+    return join_pieces
 
-    def fill(self) -> None:
-        """End marks up to the next sequence; only the stream's last sequence needs any."""
-        self.add(self.shape.end * (-self.size % self.shape.stride // len(self.shape.end)))
 
-    def close(self) -> None:
-        self.fill()
-        self.out.close()
-        self.store.move(self.draft, self.path)
+def shard_files(store: fs.FileSystem, folder: str) -> dict[int, str]:
+    """The path of every shard; the writer's file names begin with ``part-`` and the shard's number."""
+    found = (f for f in store.get_file_info(fs.FileSelector(folder)) if f.base_name.startswith("part-"))
+    return {int(f.base_name.split("-")[1].split(".")[0]): f.path for f in found}
 
 
-def shard_writer(folder: str, shape: Layout):
-    """Writes pieces that arrive in slot order; passes on where each one went."""
+def read_sequences(folder: str, shape: Layout, slot: int = 0, store: fs.FileSystem | None = None) -> Iterator[np.ndarray]:
+    """Sequences in training order from ``slot`` on; a stopped run resumes by passing its next slot.
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, file = None, None
-        for batch in batches:
-            for own, at, size, piece in zip(*(batch[c].to_pylist() for c in ("shard", "at", "n_ids")), batch["packed"]):
-                if own != shard:
-                    if file:
-                        file.close()
-                    shard, file = own, ShardFile(folder, own, shape)
-                if at == 0:
-                    file.fill()
-                file.add(pa.decompress(piece.as_buffer(), size * shape.width, codec=PACKING, asbytes=True))
-            yield batch.drop_columns(["packed"])
-        if file:
-            file.close()
-
-    return write
-
-
-def read_sequences(folder: str, shape: Layout, slot: int = 0) -> Iterator[np.ndarray]:
-    """Sequences in training order from ``slot`` on; a stopped run resumes by passing its next slot."""
-    kind = np.dtype(f"<u{shape.width}")
+    Readers need no Spark. For storage that ``pyarrow`` does not know by its
+    address, ``store`` is a file system for it and ``folder`` the path there.
+    """
+    if store is None:
+        store, folder = fs.FileSystem.from_uri(folder)
+    kind, files = np.dtype(f"<u{shape.width}"), shard_files(store, join(folder, SHARDS)) if shape.shards else {}
     for shard in range(slot // shape.per_shard, shape.shards):
-        store, path = fs.FileSystem.from_uri(shard_path(folder, shard))
-        with store.open_input_file(path) as file:
+        with store.open_input_file(files[shard]) as file:
             file.seek(max(0, slot - shard * shape.per_shard) * shape.stride)
             while data := file.read(shape.stride):
-                yield np.frombuffer(data, kind)
+                yield np.frombuffer(data, kind)[:-1]
 
 
 def encoded_shards(docs: DataFrame, folder: str, vocabulary: str | None = None, **layout) -> tuple[DataFrame, Layout]:
