@@ -83,21 +83,21 @@ def test_tokens_equal_the_tokenizers_library(spark, docs):
 # Made-up texts of unusual white space: one token holds a no-break space followed by a blank, so that pair is no cut.
 @given(st.lists(st.sampled_from(["a", "the", "1", "!", "'s", " ", "  ", "\n", "\r\n", "\t", "\xa0", "\xa0 ", "\u2003", "\x85", "é", "日", "<|endoftext|>"])).map("".join))
 def test_cuts_leave_the_ids_unchanged(text):
-    ids = np.frombuffer(VOCABULARY.encode(text.encode()), "u4").tolist()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(bpe, "FRAGMENT_BYTES", 1)
+        ids = np.frombuffer(VOCABULARY.encode(text.encode()), "u4").tolist()
     assert ids == REFERENCE.encode(text, add_special_tokens=False).ids
 
 
-def test_long_fragments_are_cut_without_changing_ids(monkeypatch):
+def test_texts_are_cut_anywhere_without_changing_ids(monkeypatch):
     random = np.random.default_rng(8)
     letters = [*"etaoin'srl',.!#=1234", "é", "ß", "я", "ж", "日", "本", "語", "ก", "ั", "😀", "\u0301", "\u3000", "\xa0", "\u2009", "'re", "'s", " "]
     texts = ["".join(random.choice(letters, random.integers(2, 400))) for _ in range(3000)]
-    for stretch in (1, 16, bpe.LONG_FRAGMENT):
-        monkeypatch.setattr(bpe, "LONG_FRAGMENT", stretch)
-        own = bpe.Vocabulary(Path(bpe.default_vocabulary()).read_bytes())
+    for stretch in (1, 16, 100):
+        monkeypatch.setattr(bpe, "FRAGMENT_BYTES", stretch)
         for text in texts:
-            assert np.frombuffer(own.encode(text.encode()), "u4").tolist() == REFERENCE.encode(text, add_special_tokens=False).ids
-    joined = bpe.joined_pairs(own.ids_of.__self__.ranks)
-    assert max(np.diff([0, *bpe.certain_cuts("日本語ก".encode() * 5000, joined)])) < 3 * bpe.LONG_FRAGMENT
+            assert np.frombuffer(VOCABULARY.encode(text.encode()), "u4").tolist() == REFERENCE.encode(text, add_special_tokens=False).ids
+    assert max(np.diff([0, *bpe.certain_cuts("日本語ก".encode() * 5000, VOCABULARY.joined)])) < 200
 
 
 def plain_fingerprint(text):

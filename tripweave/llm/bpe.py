@@ -1,18 +1,14 @@
 """Byte-level BPE encoding and decoding with forced boundaries.
 
 A byte pair that occurs inside no vocabulary token can never be joined by a
-merge, so a token boundary is certain between its two bytes. For byte-level
-vocabularies nearly every pair of a visible byte followed by white space is of
-that kind. Texts are cut there, each fragment is encoded on its own (and looked up
-when it was seen before), and the ids are concatenated.
-
-Cuts come first *before* white space. The split pattern of these
-vocabularies looks ahead from white space to the next character, so a cut
-right after white space could change how the white space itself is split;
-a cut before it cannot, because no piece of the pattern runs from a visible
-character into white space. Fragments that stay long, such as texts in scripts
-without blanks, are cut again between visible characters. Apostrophes are left
-with their neighbours, since the pattern treats some letters after them apart.
+merge, so a token boundary is certain between its two bytes. Texts are cut at
+such pairs, once in every stretch of ``FRAGMENT_BYTES``; each fragment is encoded
+on its own and the ids are concatenated, so the encoder never sees more than a
+small part of a long text.
+
+The split pattern of these vocabularies looks ahead from white space to the next
+character and treats some letters after an apostrophe apart. A cut therefore
+never follows white space or an apostrophe, nor comes before an apostrophe.
 
 Texts are processed whole. Null texts encode to an empty list, and an empty
 list decodes to an empty text. Strings of special tokens inside a text become
@@ -26,7 +22,7 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -38,14 +34,9 @@ from tripweave.llm.text import documents
 
 # The split pattern of byte-level BPE vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WHITE = b" \t\n\r\x0b\x0c"
-# Characters next to which a long fragment is not cut: an apostrophe, and all that Unicode counts as white space.
-UNCUT = np.array([ord("'"), *(c for c in range(0x3001) if chr(c).isspace())])
-# Fragments remembered per Python worker; when full, the memory starts anew. Longer ones hardly recur.
-REMEMBERED_FRAGMENTS = 300_000
-LONGEST_REMEMBERED = 64
-# Longer fragments are cut again, at most once in every stretch of this many bytes.
-LONG_FRAGMENT = 256
+# What no cut may follow: an apostrophe, and all that Unicode counts as white space.
+UNCUT = (b"'", *(chr(c).encode() for c in range(0x3001) if chr(c).isspace()))
+FRAGMENT_BYTES = 1024
 # Tokens decoded at a time, so that index arrays stay small.
 DECODE_STEP = 1 << 18
 
@@ -62,53 +53,17 @@ def byte_letters() -> dict[str, int]:
     return shown | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
-def joined_pairs(tokens: Iterable[bytes]) -> np.ndarray:
-    """For every byte and the next one, whether some token holds them side by side."""
-    joined = np.zeros((256, 256), bool)
-    for token in tokens:
-        joined[list(token[:-1]), list(token[1:])] = True
-    return joined
-
-
-def certain_cuts(fragment: bytes, joined: np.ndarray) -> list[int]:
-    """Places between two visible characters whose touching bytes no token joins, one for each stretch that has any."""
-    data = np.frombuffer(fragment, np.uint8)
-    starts = np.flatnonzero((data & 0xC0) != 0x80)
-    points = np.frombuffer(fragment.decode("utf-8", "replace").encode("utf-32-le"), "<u4")
-    if len(points) != len(starts):  # not valid UTF-8
-        return []
-    loose = ~np.isin(points, UNCUT)
-    after = starts[1:]
-    cuts = after[loose[:-1] & loose[1:] & ~joined[data[after - 1], data[after]]]
-    return cuts[np.unique(cuts // LONG_FRAGMENT, return_index=True)[1]].tolist()
-
-
-class Fragments(dict):
-    """Fragments seen so far, each with its ids packed as 32-bit numbers; new ones are encoded when asked for."""
-
-    def __init__(self, ranks: dict[bytes, int], joined: np.ndarray):
-        super().__init__()
-        self.ranks, self.joined = ranks, joined
-
-    @cached_property
-    def coder(self):
-        """Built when the first fragment is encoded; workers that only decode never need it."""
-        import tiktoken
-
-        return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
-
-    def encoded(self, fragment: bytes) -> bytes:
-        return array.array("I", self.coder.encode_ordinary(fragment.decode("utf-8", "replace"))).tobytes()
-
-    def __missing__(self, fragment: bytes) -> bytes:
-        if len(fragment) > LONG_FRAGMENT and (cuts := certain_cuts(fragment, self.joined)):
-            return b"".join(self.encoded(fragment[a:b]) for a, b in zip([0, *cuts], [*cuts, len(fragment)]))
-        found = self.encoded(fragment)
-        if len(fragment) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_FRAGMENTS:
-                self.clear()
-            self[fragment] = found
-        return found
+def certain_cuts(text: bytes, joined: set[bytes]) -> list[int]:
+    """The first certain token boundary of every stretch of a text, given the byte pairs that tokens join."""
+    cuts, at = [], FRAGMENT_BYTES
+    while at < len(text):
+        # A byte from 0x80 to 0xBF continues a character.
+        if text[at - 1:at + 1] not in joined and text[at] & 0xC0 != 0x80 and text[at] != ord("'") and not text.endswith(UNCUT, max(0, at - 3), at):
+            cuts.append(at)
+            at += FRAGMENT_BYTES
+        else:
+            at += 1
+    return cuts
 
 
 class Vocabulary:
@@ -132,29 +87,19 @@ class Vocabulary:
         merged = [ranks[bytes(letters[c] for c in "".join(pair))] for pair in tree["model"]["merges"]]
         if merged != sorted(merged):
             raise ValueError("merges must be in the order of their ids")
-        joined = joined_pairs(ranks)
-        self.find = re.compile(self.fragment_pattern(joined)).findall
+        self.ranks, self.joined = ranks, {token[k:k + 2] for token in ranks for k in range(len(token) - 1)}
         self.cut_special = re.compile(b"(" + b"|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + b")")
-        self.ids_of = Fragments(ranks, joined).__getitem__
         tokens = {i: t for t, i in (*ranks.items(), *self.special.items())}
         self.sizes = np.array([len(tokens.get(i, b"")) for i in range(max(tokens) + 1)], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.bytes = np.frombuffer(b"".join(tokens.get(i, b"") for i in range(max(tokens) + 1)), np.uint8)
 
-    @staticmethod
-    def fragment_pattern(pairs: np.ndarray) -> bytes:
-        """A pattern whose matches are the fragments between forced boundaries.
-
-        A fragment ends before white space, unless some token holds that very
-        pair of bytes (such as a no-break space and a blank).
-        """
-        white, visible = b"[" + re.escape(WHITE) + b"]", b"[^" + re.escape(WHITE) + b"]"
-        joined = []
-        for w in WHITE:
-            if before := bytes(v for v in range(256) if v not in WHITE and pairs[v, w]):
-                joined.append(b"(?<=[" + re.escape(before) + b"])" + re.escape(bytes([w])))
-        more = b"(?:(?:" + b"|".join(joined) + b")" + white + b"*" + visible + b"*)*" if joined else b""
-        return white + b"*" + visible + b"+" + more + b"|" + white + b"+"
+    @cached_property
+    def coder(self):
+        """Built when the first text is encoded; workers that only decode never need it."""
+        import tiktoken
+
+        return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
 
     def encode(self, text: bytes) -> bytes:
         """Ids of a whole text, packed as 32-bit numbers."""
@@ -164,7 +109,9 @@ class Vocabulary:
         return self.encode_plain(text)
 
     def encode_plain(self, text: bytes) -> bytes:
-        return b"".join(map(self.ids_of, self.find(text)))
+        cuts = certain_cuts(text, self.joined)
+        fragments = (text[a:b].decode("utf-8", "replace") for a, b in zip([0, *cuts], [*cuts, len(text)]))
+        return b"".join(array.array("I", self.coder.encode_ordinary(f)).tobytes() for f in fragments)
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes that ``ids`` stand for; unknown ids stand for nothing."""
