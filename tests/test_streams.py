@@ -5,12 +5,13 @@ from __future__ import annotations
 from tripweave.functions.messages import is_malformed
 from tripweave.plans import loads, streams
 from tripweave.plans.replay import replay_order
-from tripweave.plans.trips import trip_rows
+from tripweave.plans.trips import TAXI, raw_trips, trip_rows
 from tripweave.services import BY_FLAG, GREEN, YELLOW
 from tripweave.session import join
 from tripweave.sources.messages import MESSAGE_ID
 from tripweave.sources.warehouse import Warehouse
-from tripweave.streaming.jobs import read_staged, run_to_completion, staged_trips, stream_service
+from tripweave.streaming.batches import ledger
+from tripweave.streaming.jobs import read_sorted, read_staged, run_to_completion, staged_trips, stream_service
 
 
 def test_stream_restart_adds_no_rows_and_matches_batch_transform(spark, sf001, scratch):
@@ -230,3 +231,18 @@ def test_message_lag_matches_python(spark, sf001):
         assert r.messages == n and r.with_dropoff == len(lags) and r.late == sum(1 for x in lags if x > 3600)
         if lags:
             assert abs(r.max_lag_seconds - max(lags)) < 1e-6 and abs(r.mean_lag_seconds - sum(lags) / len(lags)) < 1e-6
+
+
+def test_replay_is_shared_by_streams_and_sends_nothing_twice(spark, sf0001, scratch):
+    most = 400
+    tables = streams.backfill(spark, sf0001, scratch, most)
+    for flag in TAXI:
+        numbers = [ledger(spark, path).latest() for path in tables[flag]]
+        sizes = [r["count"] for path in tables[flag] for r in read_sorted(spark, BY_FLAG[flag], path).groupBy("batch_id").count().collect()]
+        rows = raw_trips(spark, sf0001, flag).count()
+        assert sum(sizes) == rows and max(sizes) <= most
+        # No stream takes more than its share of the increments.
+        assert len(numbers) == min(len(sizes), streams.REPLAY_LANES) and max(numbers) == (len(sizes) - 1) // streams.REPLAY_LANES
+    again = streams.backfill(spark, sf0001, scratch, most)
+    assert again == tables
+    assert sum(read_sorted(spark, BY_FLAG["y"], path).count() for path in again["y"]) == raw_trips(spark, sf0001, "y").count()
