@@ -196,3 +196,10 @@ def test_stored_history_is_read_in_slices(spark, sf0001, scratch):
     order = replay.replay_order(GREEN)
     assert repr(sum(slices, [])) == repr(list(map(tuple, raw.orderBy(*sort_columns(order)).collect())))
     assert history.slice(n, 10).count() == 0
+
+
+def test_shuffles_grow_with_the_trips(spark):
+    assert fleet.tasks_for(spark, 1_000) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert fleet.tasks_for(spark, 200_000_000) == 200_000_000 // fleet.MOST_ROWS_A_TASK
+    moments = spark.range(100).selectExpr("id % 7 AS zone", "TIMESTAMP_NTZ'2023-01-01 00:00:00' + make_dt_interval(id) AS at", "1L AS trips")
+    assert fleet.runs(moments, ["zone"], 300, 23).count() == fleet.runs(moments, ["zone"], 300).count() == 100

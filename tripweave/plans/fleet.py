@@ -16,6 +16,8 @@ BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 # Zone ids that stand for an unknown place.
 UNKNOWN_ZONES = (264, 265)
 
+MOST_ROWS_A_TASK = 500_000
+
 
 def latest_before(events: DataFrame, keys: list[str]) -> DataFrame:
     """Requests with ``latest``, the latest supply time at or before each (null if there is none).
@@ -77,26 +79,32 @@ def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed(out, "flag string, pickup_date date, started bigint, peak_trips bigint, peak_at timestamp_ntz")
 
 
-def runs(moments: DataFrame, keys: list[str], seconds: int) -> DataFrame:
+def tasks_for(spark: SparkSession, rows: int, most: int = MOST_ROWS_A_TASK) -> int:
+    """In how many partitions to shuffle ``rows``: as many as the session is set to, or more if each would hold over ``most``."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // most))
+
+
+def runs(moments: DataFrame, keys: list[str], seconds: int, tasks: int | None = None) -> DataFrame:
     """Runs of ``moments`` (``keys``, a time ``at``, a count ``trips``) without a gap of over ``seconds``; returns each run's ``trips``.
 
     Times are ordered inside each key's day only. A small table tells every day
     when the one before it ended, so a run may go on over midnight; what a day
     adds to such a run joins it afterwards. That last step handles pieces of
     runs, whose number is bounded by the time span and not by the trips.
+    Rows are shuffled into ``tasks`` partitions, or as many as the session is set to.
     """
-    own = ", ".join(keys)
-    dated = moments.selectExpr(*keys, "at", "trips", "to_date(at) AS day")
+    own, number = ", ".join(keys), [tasks] if tasks else []
+    dated = moments.withColumn("day", F.to_date("at"))
     days = dated.groupBy(*keys, "day").agg(F.max("at").alias("last"))
     carried = days.selectExpr(*keys, f"lag(last) OVER (PARTITION BY {own} ORDER BY day) AS at", "0L AS trips", "day").filter("at IS NOT NULL")
     in_day = f"PARTITION BY {own}, day ORDER BY at"
-    spaced = dated.unionByName(carried).selectExpr("*", f"lag(at) OVER ({in_day}) AS previous")
+    spaced = dated.unionByName(carried).repartition(*number, *keys, "day").selectExpr("*", f"lag(at) OVER ({in_day}) AS previous")
     begun = spaced.filter("trips > 0").selectExpr(
         "*", f"CASE WHEN previous IS NULL OR at - previous > make_dt_interval(0, 0, 0, {int(seconds)}) THEN at END AS begins")
     pieces = (begun.selectExpr(*keys, "day", "trips", f"max(begins) OVER ({in_day} {UP_TO_HERE}) AS run")
               .groupBy(*keys, "day", "run").agg(F.sum("trips").alias("trips")))
     # A piece without a start of its own comes first in its day.
-    whole = pieces.selectExpr(*keys, "trips", f"max(run) OVER (PARTITION BY {own} ORDER BY day, run NULLS FIRST {UP_TO_HERE}) AS run")
+    whole = pieces.repartition(*number, *keys).selectExpr(*keys, "trips", f"max(run) OVER (PARTITION BY {own} ORDER BY day, run NULLS FIRST {UP_TO_HERE}) AS run")
     return whole.groupBy(*keys, "run").agg(F.sum("trips").alias("trips"))
 
 
@@ -108,15 +116,19 @@ def poolable_trips(spark: SparkSession, data_dir: str, minutes: int = 5) -> Data
     rounded down, and no choice of pairs gives more. Rows equal in every column
     are one trip recorded twice.
     """
-    parts = []
+    parts, rows = [], 0
     for flag in ALL_TRIPS:
         svc = BY_FLAG[flag]
-        kept = raw_trips(spark, data_dir, svc).filter(f"{C.fare_kept(svc.fare)} AND {svc.pickup} IS NOT NULL")
-        parts.append(kept.selectExpr(f"'{flag}' AS flag", "PULocationID", "DOLocationID", f"{svc.pickup} AS at", f"{row_identity(svc.raw_columns)} AS row"))
-    keys = ["flag", "PULocationID", "DOLocationID"]
-    moments = stack(parts).distinct().groupBy(*keys, "at").agg(F.count(F.lit(1)).alias("trips"))
+        raw = raw_trips(spark, data_dir, svc)
+        rows += raw.count()
+        kept = raw.filter(f"{C.fare_kept(svc.fare)} AND {svc.pickup} IS NOT NULL")
+        parts.append(kept.selectExpr(f"'{flag}' AS flag", "PULocationID", "DOLocationID", f"to_date({svc.pickup}) AS day", f"{svc.pickup} AS at",
+                                     f"{row_identity(svc.raw_columns)} AS row"))
+    keys, tasks = ["flag", "PULocationID", "DOLocationID"], tasks_for(spark, rows)
+    # Repeated rows and equal times have the same zones and day, so one shuffle brings both together.
+    moments = stack(parts).repartition(tasks, *keys, "day").distinct().groupBy(*keys, "day", "at").agg(F.count(F.lit(1)).alias("trips")).drop("day")
     known = " AND ".join(f"{zone} NOT IN {UNKNOWN_ZONES}" for zone in keys[1:])
-    out = runs(moments, keys, minutes * 60).groupBy("flag", "PULocationID").agg(
+    out = runs(moments, keys, minutes * 60, tasks).groupBy("flag", "PULocationID").agg(
         F.expr("sum(trips)").alias("trips"), F.expr(f"sum(CASE WHEN {known} THEN trips DIV 2 ELSE 0L END)").alias("pooled_pairs"))
     return typed(out.selectExpr("*", "pooled_pairs / trips AS saved_share"),
                  "flag string, PULocationID int, trips bigint, pooled_pairs bigint, saved_share double")
