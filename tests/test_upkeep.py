@@ -11,8 +11,8 @@ from tripweave.operators.cleaning import clean_trips
 from tripweave.operators.relational import sort_columns
 from tripweave.plans import fleet, replay, star, upkeep
 from tripweave.plans.loads import load_service, reload_month
-from tripweave.plans.trips import raw_trips
-from tripweave.services import GREEN, HVFHS, YELLOW
+from tripweave.plans.trips import ALL_TRIPS, raw_trips
+from tripweave.services import BY_FLAG, GREEN, HVFHS, YELLOW
 from tripweave.session import folder_names, join
 from tripweave.sources.files import conform
 from tripweave.sources.versions import Versions
@@ -203,3 +203,13 @@ def test_shuffles_grow_with_the_trips(spark):
     assert fleet.tasks_for(spark, 200_000_000) == 200_000_000 // fleet.MOST_ROWS_A_TASK
     moments = spark.range(100).selectExpr("id % 7 AS zone", "TIMESTAMP_NTZ'2023-01-01 00:00:00' + make_dt_interval(id) AS at", "1L AS trips")
     assert fleet.runs(moments, ["zone"], 300, 23).count() == fleet.runs(moments, ["zone"], 300).count() == 100
+
+
+def test_increments_clean_each_trip_once(spark, sf0001, monkeypatch):
+    cleaned, clean = [], upkeep.clean_trips
+    monkeypatch.setattr(upkeep, "clean_trips", lambda df, service, **options: cleaned.append((service.flag, df.count())) or clean(df, service, **options))
+    upkeep.compact_fact_tables(spark, sf0001, increments=2)
+    for flag in ALL_TRIPS:
+        parts = [n for f, n in cleaned if f == flag]
+        files = upkeep.trip_files(sf0001, BY_FLAG[flag])
+        assert len(parts) == 2 and sum(parts) == sum(spark.read.parquet(f).count() for f in files) and max(parts) < sum(parts)
