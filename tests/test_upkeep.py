@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +56,35 @@ def test_compaction_changes_files_but_no_row(spark, sf0001, scratch, monkeypatch
     assert [r.files_before for r in warehouse.compact("green").collect()] == [1] * len(result)
 
 
+def test_compaction_reports_without_reading_the_facts_again(spark, sf0001, scratch, monkeypatch):
+    warehouse = Warehouse(spark, scratch)
+    in_increments(spark, sf0001, warehouse)
+    read, scans = Warehouse._rows, []
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "_rows", lambda w, table: scans.append(table) or read(w, table))
+        result = warehouse.compact("green", target_rows=3)
+    assert scans == ["green"] and not result.inputFiles()
+    assert rows(result.select("year", "month", "rows", "files_after")) == rows(warehouse.files("green"))
+    stored = warehouse.facts("green").groupBy("year", "month").agg(F.count("*"), F.count_distinct("_metadata.file_path"))
+    assert rows(warehouse.files("green")) == rows(stored)
+
+
+def test_compaction_that_wrote_other_rows_does_not_take_over(spark, sf0001, scratch, monkeypatch):
+    warehouse = Warehouse(spark, scratch)
+    before = in_increments(spark, sf0001, warehouse)
+    files = rows(warehouse.files("green"))
+    monkeypatch.setattr("tripweave.sources.warehouse._counted", lambda df, _: (df, SimpleNamespace(get={"rows": len(before) - 1})))
+    with pytest.raises(RuntimeError, match="old files stay in force"):
+        warehouse.compact("green")
+    assert rows(warehouse.facts("green")) == before and rows(warehouse.files("green")) == files
+
+
+def test_compaction_of_an_empty_table(spark, scratch):
+    warehouse = Warehouse(spark, scratch)
+    warehouse.declare(GREEN)
+    assert warehouse.compact("green").collect() == []
+
+
 def test_load_is_undone_before_and_after_compaction(spark, sf0001, scratch):
     for name, compacted in (("plain", False), ("compacted", True)):
         warehouse = Warehouse(spark, join(scratch, name))
