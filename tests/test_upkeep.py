@@ -216,6 +216,34 @@ def test_runs_go_on_over_whole_days(spark):
     assert [r.trips for r in fleet.runs(moments, ["zone"], 200 * 60 - 1).collect()] == [1] * 25
 
 
+def test_runs_keep_missing_keys_and_times(spark):
+    """Trips without a zone are a zone of their own, and those without a time one run of their zone."""
+    times = [(None, at(1, 23, 58), 1), (None, at(2, 0, 3), 2), (None, at(2, 0, 9), 4), (1, None, 1), (1, None, 2), (1, at(1), 5), (1, at(1), 1)]
+    for gap, want in ((300, [(None, 3), (None, 4), (1, 3), (1, 6)]), (86400 * 3, [(None, 7), (1, 3), (1, 6)])):
+        found = fleet.runs(spark.createDataFrame(times, "zone int, at timestamp_ntz, trips long"), ["zone"], gap)
+        assert rows(found.select("zone", "trips")) == sorted(want, key=repr)
+
+
+def test_pooled_trips_count_repeated_records_once(spark, scratch):
+    """Made-up trips: repeated records, others that differ in one column only, a run over midnight and trips without zones."""
+    times = [(1, at(1, 23, 58), 5.0), (1, at(1, 23, 58), 5.0), (1, at(1, 23, 58), 6.0), (1, at(2, 0, 2), None), (1, at(2, 0, 2), None), (1, at(2, 0, 2), float("nan")),
+             (264, at(3), 1.0), (264, at(3), 2.0), (None, at(3), 1.0), (None, at(3), 1.0), (1, None, 1.0), (1, at(3), -1.0)]
+    for service in (YELLOW, GREEN, HVFHS):
+        own = spark.createDataFrame(times if service is GREEN else [], "PULocationID int, lpep_pickup_datetime timestamp_ntz, fare_amount double")
+        conform(own.withColumn("DOLocationID", F.lit(7)), service.raw_schema).write.parquet(join(scratch, f"{service.table}.parquet"))
+    pooled = fleet.poolable_trips(spark, scratch)
+    # No pair of trips from an unknown zone; a missing one is never known to be pooled either.
+    assert rows(pooled) == sorted([("g", 1, 4, 2, 0.5), ("g", 264, 2, 0, 0.0), ("g", None, 1, 0, 0.0)], key=repr)
+
+
+def test_pooled_trips_are_shuffled_once(spark, sf0001):
+    pooled = fleet.poolable_trips(spark, sf0001)
+    pooled.collect()
+    plan = pooled._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    by_day = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "day#" in line]
+    assert sum("ReusedExchange" not in line for line in by_day) == 1
+
+
 def test_stored_history_is_read_in_slices(spark, sf0001, scratch):
     raw = raw_trips(spark, sf0001, GREEN)
     history = replay.History(spark, scratch, GREEN, chunk_rows=60)

poolable_trips: trips are shuffled once; only runs near midnight move again

Symptom: The query shuffled every trip several times to find runs of trips that follow each other closely.
Evidence: On 3.2 million trips it wrote and read 439 MB of shuffle data: trips were dealt by zones and day twice, with a second scan for the days' last trips, and then every run was dealt again by zones.
Fix: One shuffle and one sort by zones and day now serve repeated records and the runs of a day. Only runs close enough to midnight to go on over it are shuffled again and joined; nothing is broadcast.
Effect: at 1 GB of input CPU 754 -> 568 s, shuffle 4.38 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.91 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 118 MB; at 6 GB of input CPU 3426 -> 2088 s, shuffle 23.19 -> 7.96 GB, spill 0.00 -> 0.00 GB, read 7.55 -> 5.45 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 638 -> 403 MB; with hot keys, at 1 GB of input CPU 666 -> 499 s, shuffle 3.94 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.91 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 201 -> 118 MB.

@@ -87,25 +87,29 @@ def tasks_for(spark: SparkSession, rows: int, most: int = MOST_ROWS_A_TASK) -> i
 def runs(moments: DataFrame, keys: list[str], seconds: int, tasks: int | None = None) -> DataFrame:
     """Runs of ``moments`` (``keys``, a time ``at``, a count ``trips``) without a gap of over ``seconds``; returns each run's ``trips``.
 
-    Times are ordered inside each key's day only. A small table tells every day
-    when the one before it ended, so a run may go on over midnight; what a day
-    adds to such a run joins it afterwards. That last step handles pieces of
-    runs, whose number is bounded by the time span and not by the trips.
-    Rows are shuffled into ``tasks`` partitions, or as many as the session is set to.
+    Times are ordered inside each key's day only. A run that comes within
+    ``seconds`` of midnight may go on over it; only those runs are shuffled
+    once more and joined, at most two for each key and day while the gap is
+    short. Rows are shuffled into ``tasks`` partitions, or as many as the
+    session is set to. Moments that have their ``day`` and already lie in such
+    partitions by ``keys`` and ``day`` stay where they are.
     """
-    own, number = ", ".join(keys), [tasks] if tasks else []
-    dated = moments.withColumn("day", F.to_date("at"))
-    days = dated.groupBy(*keys, "day").agg(F.max("at").alias("last"))
-    carried = days.selectExpr(*keys, f"lag(last) OVER (PARTITION BY {own} ORDER BY day) AS at", "0L AS trips", "day").filter("at IS NOT NULL")
-    in_day = f"PARTITION BY {own}, day ORDER BY at"
-    spaced = dated.unionByName(carried).repartition(*number, *keys, "day").selectExpr("*", f"lag(at) OVER ({in_day}) AS previous")
-    begun = spaced.filter("trips > 0").selectExpr(
-        "*", f"CASE WHEN previous IS NULL OR at - previous > make_dt_interval(0, 0, 0, {int(seconds)}) THEN at END AS begins")
-    pieces = (begun.selectExpr(*keys, "day", "trips", f"max(begins) OVER ({in_day} {UP_TO_HERE}) AS run")
-              .groupBy(*keys, "day", "run").agg(F.sum("trips").alias("trips")))
-    # A piece without a start of its own comes first in its day.
-    whole = pieces.repartition(*number, *keys).selectExpr(*keys, "trips", f"max(run) OVER (PARTITION BY {own} ORDER BY day, run NULLS FIRST {UP_TO_HERE}) AS run")
-    return whole.groupBy(*keys, "run").agg(F.sum("trips").alias("trips"))
+    own, number, gap = ", ".join(keys), [tasks] if tasks else [], f"make_dt_interval(0, 0, 0, {int(seconds)})"
+    dated = moments if "day" in moments.columns else moments.withColumn("day", F.to_date("at"))
+
+    def begun(rows: DataFrame, within: str, order: str, last: str) -> DataFrame:
+        """Rows with ``run``, the start of the run each belongs to: the latest that follows a gap."""
+        ordered = f"PARTITION BY {within} ORDER BY {order}"
+        spaced = rows.selectExpr("*", f"lag({last}) OVER ({ordered}) AS previous")
+        begins = spaced.selectExpr("*", f"CASE WHEN previous IS NULL OR {order} - previous > {gap} THEN {order} END AS begins")
+        return begins.selectExpr("*", f"max(begins) OVER ({ordered} {UP_TO_HERE}) AS run")
+
+    in_day = begun(dated.repartition(*number, *keys, "day"), f"day, {own}", "at", "at").groupBy(*keys, "day", "run").agg(
+        F.sum("trips").alias("trips"), F.max("at").alias("ends"))
+    to_midnight = "least(run - day, date_add(day, 1) - ends)"
+    inside = in_day.filter(f"{to_midnight} > {gap} OR ends IS NULL").select(*keys, "run", "trips")
+    near = in_day.filter(f"{to_midnight} <= {gap}").selectExpr(*keys, "run AS at", "ends", "trips").repartition(*number, *keys)
+    return inside.unionByName(begun(near, own, "at", "ends").groupBy(*keys, "run").agg(F.sum("trips").alias("trips")))
 
 
 def poolable_trips(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
@@ -125,8 +129,9 @@ def poolable_trips(spark: SparkSession, data_dir: str, minutes: int = 5) -> Data
         parts.append(kept.selectExpr(f"'{flag}' AS flag", "PULocationID", "DOLocationID", f"to_date({svc.pickup}) AS day", f"{svc.pickup} AS at",
                                      f"{row_identity(svc.raw_columns)} AS row"))
     keys, tasks = ["flag", "PULocationID", "DOLocationID"], tasks_for(spark, rows)
-    # Repeated rows and equal times have the same zones and day, so one shuffle brings both together.
-    moments = stack(parts).repartition(tasks, *keys, "day").distinct().groupBy(*keys, "day", "at").agg(F.count(F.lit(1)).alias("trips")).drop("day")
+    # Repeated rows and the runs of a day have the same zones and day, so one shuffle and one sort bring them together.
+    dealt, own = stack(parts).repartition(tasks, *keys, "day"), f"PARTITION BY day, {', '.join(keys)} ORDER BY at, row"
+    moments = dealt.selectExpr(*keys, "day", "at", f"CASE WHEN struct(at, row) = lag(struct(at, row)) OVER ({own}) THEN 0L ELSE 1L END AS trips")
     known = " AND ".join(f"{zone} NOT IN {UNKNOWN_ZONES}" for zone in keys[1:])
     out = runs(moments, keys, minutes * 60, tasks).groupBy("flag", "PULocationID").agg(
         F.expr("sum(trips)").alias("trips"), F.expr(f"sum(CASE WHEN {known} THEN trips DIV 2 ELSE 0L END)").alias("pooled_pairs"))
