@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -106,3 +107,40 @@ def test_top_k_matches_brute_force(spark):
     again = table.filter("id % 20 = 0")
     assert sorted(map(tuple, top_k.nearest(table, again.unionAll(again), 6).collect())) == want
     assert top_k.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_top_k_is_exact_for_small_and_large_numbers():
+    """In single, double and whole-number arithmetic, over several buckets, with repeated ids and equal scores."""
+    random = np.random.default_rng(5)
+    for scale in (1, 1 << 8, 1 << 20):
+        vectors = np.rint(random.normal(0, 40, (5, 8))[np.arange(400) % 5] * random.uniform(0.2, 3, (400, 1)) + random.normal(0, 3, (400, 8))).astype(np.int64) * scale
+        vectors[50:80], vectors[80:90], ids = vectors[50], 0, np.arange(400) // 2
+        order = np.argsort(-np.linalg.norm(vectors.astype(float), axis=1), kind="stable")
+
+        def blocks(rows, size):
+            table = pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(vectors[rows].tolist(), pa.list_(pa.int64()))], names=["id", "vector"])
+            return [top_k.Block(r["width"], r["ids"], r["data"]) for b in top_k.pack(size)(iter([table])) for r in b.to_pylist()]
+
+        asked = np.arange(0, 400, 20)
+        search = top_k.Search(blocks(asked, 100)[0], 6)
+        for bucket in blocks(order, 90):
+            search.add(bucket)
+        want = []
+        for q in asked:
+            scores = vectors @ vectors[q]
+            want += [(ids[q], ids[j], scores[j]) for j in [j for j in np.lexsort((ids, -scores)) if ids[j] != ids[q]][:6]]
+        assert sorted(zip(*search.result().to_pydict().values())) == sorted(want)
+
+
+def test_top_k_packs_each_vector_once(spark, monkeypatch):
+    table = spark.range(100).selectExpr("id", "array(id % 7, id % 11, 1L) AS vector")
+    queries = table.filter("id % 5 = 0")
+    want = sorted(map(tuple, top_k.nearest(table, queries, 6).collect()))
+    monkeypatch.setattr(top_k, "QUERIES_PER_BLOCK", 6)
+    monkeypatch.setattr(top_k, "VECTORS_PER_BUCKET", 9)
+    found = top_k.nearest(table, queries, 6)
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    packed = [k for k, line in enumerate(plan) if "MapInArrow packed" in line]
+    # What lies below an exchange runs once, not for every partition of the other side.
+    assert len(packed) == 2 and all("Exchange" in plan[k - 2] + plan[k - 1] for k in packed)
+    assert sorted(map(tuple, found.collect())) == want and len(want) == 20 * 6

op9_top_k: vectors are packed once, and scores are merged for a whole block of queries

Symptom: The top-k search spent more CPU on preparing vectors and keeping lists of best scores than on the products.
Evidence: The cross join sorted and packed all vectors anew for each of 6 partitions of queries: 323,082 rows in for 51,282 vectors. In a profile of the search alone, merging one query at a time took most of the time.
Fix: Blocks are packed before a shuffle, so each vector is packed once. A bucket's scores are merged for all queries at once, and products use single precision where that is exact. Results are the same.
Effect: at 0.6 GB of input CPU 181 -> 149 s, shuffle 0.03 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 68 -> 38 MB; at 6 GB of input CPU 2499 -> 1157 s, shuffle 0.76 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 195 -> 172 s, shuffle 0.02 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 68 -> 38 MB.

@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +34,13 @@ from tripweave.session import table_path
 
 QUERIES_PER_BLOCK = 512
 VECTORS_PER_BUCKET = 2048
+BUCKETS_PER_PARTITION = 4
 # Every partition of queries meets every partition of buckets in a task of its own, so each side gets at most this many.
 MOST_PARTITIONS = 64
 # From this cosine on, the coordinate interval excludes enough to be worth testing.
 HIGH_COSINE = 0.7
-EXACT = float(1 << 53)  # sums of whole numbers below this are exact in floating point
+# Sums of whole numbers below these are exact in single and in double precision.
+EXACT = ((float(1 << 24), np.float32), (float(1 << 53), np.float64))
 
 BLOCK = "longest double, width int, ids binary, data binary"
 
@@ -76,34 +79,38 @@ class Block:
     def __init__(self, width: int, ids: bytes, data: bytes):
         self.ids = np.frombuffer(ids, np.int64)
         self.data = np.frombuffer(data, np.int64).reshape(-1, width)
-        self.real = self.data.astype(np.float64)
-        self.lengths = np.linalg.norm(self.real, axis=1)
-        self.unit = self.real / np.maximum(self.lengths, 1)[:, None]
-        self.most = np.abs(self.real).max()
+        real = self.data.astype(np.float64)
+        self.lengths = np.linalg.norm(real, axis=1)
+        self.unit = real / np.maximum(self.lengths, 1)[:, None]
+        self.most = np.abs(real).max()
 
 
 class Search:
-    """The best ``k`` of a block of queries, over the buckets seen so far."""
+    """The best ``k`` of a block of queries, over the buckets seen so far.
+
+    ``rows`` names the query of each score; scores are in order of their
+    queries, highest first. What a bucket adds to all queries is merged at once.
+    """
 
     def __init__(self, queries: Block, k: int):
         self.queries, self.k = queries, k
-        self.scores: list[np.ndarray] = [np.empty(0, np.int64)] * len(queries.ids)
-        self.ids: list[np.ndarray] = [np.empty(0, np.int64)] * len(queries.ids)
+        self.rows, self.ids, self.scores = (np.empty(0, np.int64) for _ in range(3))
         self.least = np.full(len(queries.ids), -np.inf)
         self.focus = np.abs(queries.unit).argmax(axis=1)
 
     def add(self, bucket: Block) -> None:
         q = self.queries
         width = min(q.data.shape[1], bucket.data.shape[1])
-        exact = q.most * bucket.most * width < EXACT
-        a, b = (q.real, bucket.real) if exact else (q.data, bucket.data)
-        a, b = a[:, :width], b[:, :width]
+        largest = q.most * bucket.most * width
+        kind = next((kind for limit, kind in EXACT if largest < limit), np.int64)
+        a, b = (block.data[:, :width].astype(kind) for block in (q, bucket))
         # Lengths carry rounding errors; the slack keeps vectors on the edge.
         with np.errstate(divide="ignore", invalid="ignore"):
             needed = np.where(self.least > 0, self.least / q.lengths * (1 - 1e-9), 0)
         reach = len(bucket.ids) - np.searchsorted(bucket.lengths[::-1], needed)
         cosine = np.where(needed > 0, needed / max(bucket.lengths[0], 1e-300), 0)
         alone = (cosine >= HIGH_COSINE) & (reach > 0)
+        found = []
         for k in np.flatnonzero(alone):
             f, t = self.focus[k], min(cosine[k], 1.0)
             if f >= width:
@@ -116,28 +123,39 @@ class Search:
                 low = t * own - slack if own > 0 else -1.0
                 high = t * own + slack if own < 0 else 1.0
                 near = np.flatnonzero((column >= low) & (column <= high))
-            self._merge(k, b[near] @ a[k], bucket.ids[near])
+            found.append(self._entering(np.array([k]), (b[near] @ a[k])[None], bucket.ids[near]))
         together = np.flatnonzero(~alone & (reach > 0))
         if together.size:
             most = int(reach[together].max())
-            for k, row in zip(together, a[together] @ b[:most].T):
-                self._merge(k, row, bucket.ids[:most])
-
-    def _merge(self, k: int, scores: np.ndarray, ids: np.ndarray) -> None:
-        good = np.flatnonzero((scores >= self.least[k]) & (ids != self.queries.ids[k]))
-        if good.size > 4 * self.k:  # all that reach the k-th best here, ties included
-            good = good[scores[good] >= np.partition(scores[good], -self.k)[-self.k]]
-        scores = np.concatenate([self.scores[k], scores[good].astype(np.int64)])
-        ids = np.concatenate([self.ids[k], ids[good]])
-        best = np.lexsort((ids, -scores))[:self.k]
-        self.scores[k], self.ids[k] = scores[best], ids[best]
-        if len(best) == self.k:
-            self.least[k] = scores[best[-1]]
-
-    def rows(self) -> pa.RecordBatch:
-        sizes = [len(s) for s in self.ids]
-        return pa.RecordBatch.from_arrays([pa.array(np.repeat(self.queries.ids, sizes)), pa.array(np.concatenate(self.ids)),
-                                           pa.array(np.concatenate(self.scores))], names=["query_id", "vec_id", "score"])
+            found.append(self._entering(together, a[together] @ b[:most].T, bucket.ids[:most]))
+        if any(len(rows) for rows, _, _ in found):
+            self._merge(found)
+
+    def _entering(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, id and score of all that may enter the lists of ``rows``; ``scores`` has a line for each of them."""
+        least, own = self.least[rows], self.queries.ids[rows]
+        good = scores >= (least if scores.dtype == np.int64 else least.astype(scores.dtype))[:, None]
+        for k in np.flatnonzero(np.count_nonzero(good, axis=1) > 4 * self.k):
+            others = scores[k, good[k] & (ids != own[k])]
+            if len(others) > self.k:  # all that reach the k-th best here, ties included
+                good[k] &= scores[k] >= np.partition(others, -self.k)[-self.k]
+        place = np.flatnonzero(good)
+        line, column = np.divmod(place, len(ids))
+        other = ids[column] != own[line]
+        return rows[line[other]], ids[column[other]], scores.ravel()[place[other]].astype(np.int64)
+
+    def _merge(self, found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
+        rows, ids, scores = map(np.concatenate, zip((self.rows, self.ids, self.scores), *found))
+        order = np.lexsort((ids, -scores, rows))
+        rows, ids, scores = rows[order], ids[order], scores[order]
+        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        last, best = place == self.k - 1, place < self.k
+        self.least[rows[last]] = scores[last]
+        self.rows, self.ids, self.scores = rows[best], ids[best], scores[best]
+
+    def result(self) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(self.queries.ids[self.rows]), pa.array(self.ids), pa.array(self.scores)],
+                                          names=["query_id", "vec_id", "score"])
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -150,29 +168,33 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
     length = "sqrt(aggregate(vector, 0D, (s, x) -> s + CAST(x AS DOUBLE) * x))"
 
-    def parts(rows: DataFrame, block: int) -> int:
-        return min(MOST_PARTITIONS, 1 + rows.count() // block)
+    def parts(rows: int, size: int) -> int:
+        return min(MOST_PARTITIONS, 1 + rows // size)
 
+    # A cross join computes each side anew for every partition of the other, so blocks are packed before they are dealt out.
+    n, asked_in = vectors.count(), parts(queries.count(), QUERIES_PER_BLOCK)
     buckets = (vectors.selectExpr("id", "vector", f"{length} AS length").repartitionByRange(F.desc("length"))
-               .coalesce(parts(vectors, VECTORS_PER_BUCKET)).sortWithinPartitions(F.desc("length")).select("id", "vector").mapInArrow(pack(VECTORS_PER_BUCKET), BLOCK))
-    asked = queries.select("id", "vector").repartition(parts(queries, QUERIES_PER_BLOCK)).mapInArrow(pack(QUERIES_PER_BLOCK), BLOCK)
+               .coalesce(1 + n // VECTORS_PER_BUCKET).sortWithinPartitions(F.desc("length")).select("id", "vector").mapInArrow(pack(VECTORS_PER_BUCKET), BLOCK)
+               .repartition(parts(n, BUCKETS_PER_PARTITION * VECTORS_PER_BUCKET)))
+    asked = queries.select("id", "vector").coalesce(asked_in).mapInArrow(pack(QUERIES_PER_BLOCK), BLOCK).repartition(asked_in)
     asked = asked.selectExpr("width AS q_width", "ids AS q_ids", "data AS q_data")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, key = None, None
         for batch in batches:
-            for row in range(batch.num_rows):
+            # Longest vectors first, so that the best scores soon exclude the others.
+            for row in pc.sort_indices(batch, [("q_ids", "ascending"), ("longest", "descending")]).to_pylist():
                 own = batch["q_ids"][row].as_py()
                 if own != key:
                     if now:
-                        yield now.rows()
+                        yield now.result()
                     now, key = Search(Block(batch["q_width"][row].as_py(), own, batch["q_data"][row].as_py()), k), own
                 now.add(Block(*(batch[c][row].as_py() for c in ("width", "ids", "data"))))
         if now:
-            yield now.rows()
+            yield now.result()
 
     # Blocks of the stated queries against buckets of all vectors; each query block meets its buckets in a row.
-    pairs = asked.hint("shuffle_replicate_nl").crossJoin(buckets.drop("longest"))
+    pairs = asked.hint("shuffle_replicate_nl").crossJoin(buckets)
     best = pairs.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     ranked = best.selectExpr("query_id", "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank", "vec_id", "score")
     return ranked.filter(f"rank <= {k}")
